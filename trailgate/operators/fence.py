@@ -12,6 +12,11 @@ edges of one band, found by an equi-join on (project, level, band). The index is
 size check, broadcast: fact rows are never shuffled for the geometry, and each row looks at a
 handful of edges with built-in higher-order functions.
 
+Segments use a second, two-dimensional grid of the same kind (square cells that overlap by half
+in both directions). The cell that holds a segment's bounding box lists every edge that could meet
+it. Most segments meet no edge; they are classified by one end point, using the level-0 band. Only
+segments that touch or cross an edge take the full test, with the band of their own height.
+
 Results are three-valued: NULL when the geometry is NULL or the project has no non-null shape.
 """
 
@@ -32,6 +37,11 @@ _CUT_SLACK = 1e-12
 # Pieces shorter than this share of their segment are rounding artefacts and are not classified.
 _MIN_PIECE = 1e-12
 
+MAX_CELLS_ACROSS = 1 << 10
+# Distance, in degrees, under which a segment and an edge are taken to meet when screening
+# segments; screening errs towards the full test, never away from it.
+_MEET_SLACK = 1e-9
+
 INTERIOR, BORDER, EXTERIOR = 2, 1, 0
 
 
@@ -47,6 +57,7 @@ class FenceIndex:
 
     meta: DataFrame
     bands: DataFrame
+    cells: DataFrame
     broadcast: bool
 
     def meta_side(self) -> DataFrame:
@@ -55,6 +66,9 @@ class FenceIndex:
     def band_side(self) -> DataFrame:
         return F.broadcast(self.bands) if self.broadcast else self.bands
 
+    def cell_side(self) -> DataFrame:
+        return F.broadcast(self.cells) if self.broadcast else self.cells
+
 
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
     """One row per ring edge of every non-null shape: project_id, part key p, x1, y1, x2, y2.
@@ -112,14 +126,31 @@ def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None) ->
         F.greatest(F.ceil(F.col("_f_edges") / EDGES_PER_BAND), F.lit(1)), F.lit(MAX_BASE_BANDS)
     )
     height = F.col("_f_ymax") - F.col("_f_ymin")
+    width = F.col("_f_xmax") - F.col("_f_xmin")
+    side = F.greatest(width, height)
+    cells_across = F.least(
+        F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.sqrt(F.col("_f_edges")) * 2, F.lit(1.0))))),
+        F.lit(float(MAX_CELLS_ACROSS)),
+    )
     meta = (
         status.join(extent, "project_id", "left")
         .withColumn("_f_nb", base_bands)
         .withColumn("_f_h", F.when(height > 0, height / F.col("_f_nb")).otherwise(F.lit(1.0)))
         .withColumn("_f_top", F.ceil(F.log2(F.col("_f_nb").cast("double"))).cast("int"))
+        .withColumn("_f_s", F.when(side > 0, side / cells_across).otherwise(F.lit(1.0)))
+        .withColumn("_f_top2", F.ceil(F.log2(cells_across)).cast("int"))
         .withColumnRenamed("project_id", "_f_project")
         .select(
-            "_f_project", "_f_has_shape", "_f_xmin", "_f_xmax", "_f_ymin", "_f_ymax", "_f_h", "_f_top"
+            "_f_project",
+            "_f_has_shape",
+            "_f_xmin",
+            "_f_xmax",
+            "_f_ymin",
+            "_f_ymax",
+            "_f_h",
+            "_f_top",
+            "_f_s",
+            "_f_top2",
         )
     )
     grid = meta.select("_f_project", "_f_ymin", "_f_h", "_f_top").where(F.col("_f_ymin").isNotNull())
@@ -143,12 +174,48 @@ def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None) ->
     bands = entries.groupBy("_f_project", "_f_level", "_f_band").agg(
         F.collect_list("edge").alias("_f_edges")
     )
+    cells = _cell_index(edges, meta)
     meta = meta.persist()
     bands = bands.persist()
+    cells = cells.persist()
     size = bands.agg(F.sum(F.size("_f_edges")).alias("n")).first()["n"] or 0
+    size += cells.agg(F.sum(F.size("_f_cedges")).alias("n")).first()["n"] or 0
     projects = meta.count()
     broadcast = size <= BROADCAST_EDGE_ENTRIES and projects <= 1_000_000
-    return FenceIndex(meta=meta, bands=bands, broadcast=broadcast)
+    return FenceIndex(meta=meta, bands=bands, cells=cells, broadcast=broadcast)
+
+
+def _cell_index(edges: DataFrame, meta: DataFrame) -> DataFrame:
+    """Edges listed under every cell (of every level) that their bounding box overlaps."""
+    grid = meta.select("_f_project", "_f_xmin", "_f_ymin", "_f_s", "_f_top2").where(
+        F.col("_f_xmin").isNotNull()
+    )
+    placed = edges.join(grid, edges["project_id"] == grid["_f_project"])
+    with_level = placed.select(
+        "_f_project",
+        F.struct("p", "x1", "y1", "x2", "y2").alias("edge"),
+        (F.least("x1", "x2") - F.col("_f_xmin")).alias("ax"),
+        (F.greatest("x1", "x2") - F.col("_f_xmin")).alias("bx"),
+        (F.least("y1", "y2") - F.col("_f_ymin")).alias("ay"),
+        (F.greatest("y1", "y2") - F.col("_f_ymin")).alias("by"),
+        "_f_s",
+        F.explode(F.sequence(F.lit(0), F.col("_f_top2"))).alias("_f_clevel"),
+    )
+    size = F.col("_f_s") * F.pow(F.lit(2.0), F.col("_f_clevel"))
+
+    def cover(lo: str, hi: str) -> Column:
+        return F.sequence(
+            F.greatest(F.floor(F.col(lo) / size) - 1, F.lit(0)), F.floor(F.col(hi) / size)
+        )
+
+    entries = with_level.select(
+        "_f_project", "_f_clevel", "edge", F.explode(cover("ax", "bx")).alias("_f_cx"), "ay", "by", "_f_s"
+    ).select(
+        "_f_project", "_f_clevel", "_f_cx", "edge", F.explode(cover("ay", "by")).alias("_f_cy")
+    )
+    return entries.groupBy("_f_project", "_f_clevel", "_f_cx", "_f_cy").agg(
+        F.collect_list("edge").alias("_f_cedges")
+    )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -175,42 +242,94 @@ def _ray_crossing(e: Column, x: Column, y: Column) -> Column:
     return ((e["y1"] > y) != (e["y2"] > y)) & (_cross(e, x, y) * (e["y2"] - e["y1"]) > 0)
 
 
-def point_class(edges: Column, x: Column, y: Column, skip_parts: Column | None = None) -> Column:
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda-bound name, like SQL's LET)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def point_class(
+    edges: Column,
+    x: Column,
+    y: Column,
+    skip_parts: Column | None = None,
+) -> Column:
     """INTERIOR, BORDER or EXTERIOR of a point against the union of the parts in ``edges``.
 
     ``edges`` must hold every edge whose y-range contains y. A point is interior when it is in
     the interior of some part (odd crossings of that part's rings, not on one of its edges).
     ``skip_parts`` lists parts whose interior test is unreliable for this point (the point lies
     on a piece running along one of their edges); they count as border only.
+
+    Only the edges whose y-range contains y can touch the point or cross its ray, so they are
+    picked out first with a cheap test, and each is then examined once.
     """
-    parts = F.array_distinct(F.transform(edges, lambda e: e["p"]))
+    level = F.filter(edges, lambda e: (F.least(e["y1"], e["y2"]) <= y) & (y <= F.greatest(e["y1"], e["y2"])))
+    flags = F.transform(
+        level,
+        lambda e: F.struct(
+            e["p"].alias("p"), _on_edge(e, x, y).alias("on"), _ray_crossing(e, x, y).alias("cr")
+        ),
+    )
 
-    def interior_of(q: Column) -> Column:
-        own = F.filter(edges, lambda e: e["p"] == q)
-        test = ~F.exists(own, lambda e: _on_edge(e, x, y)) & (
-            F.size(F.filter(own, lambda e: _ray_crossing(e, x, y))) % 2 == 1
-        )
+    def classify(fl: Column) -> Column:
+        parts = F.array_distinct(F.transform(fl, lambda f: f["p"]))
+
+        def interior_of(q: Column) -> Column:
+            test = ~F.exists(fl, lambda f: (f["p"] == q) & f["on"]) & (
+                F.size(F.filter(fl, lambda f: (f["p"] == q) & f["cr"])) % 2 == 1
+            )
+            if skip_parts is not None:
+                test = ~F.array_contains(skip_parts, q) & test
+            return test
+
+        interior = F.exists(parts, interior_of)
+        border = F.exists(fl, lambda f: f["on"])
         if skip_parts is not None:
-            test = ~F.array_contains(skip_parts, q) & test
-        return test
+            border = border | (F.size(skip_parts) > 0)
+        return (
+            F.when(interior, F.lit(INTERIOR))
+            .when(border, F.lit(BORDER))
+            .otherwise(F.lit(EXTERIOR))
+        )
 
-    interior = F.exists(parts, interior_of)
-    border = F.exists(edges, lambda e: _on_edge(e, x, y))
-    if skip_parts is not None:
-        border = border | (F.size(skip_parts) > 0)
-    return F.when(interior, F.lit(INTERIOR)).when(border, F.lit(BORDER)).otherwise(F.lit(EXTERIOR))
+    return _let(flags, classify)
 
 
-def segment_inside(edges: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
-    """True when the segment P-Q lies in the closed region and meets its interior.
+def with_segment_stages(
+    df: DataFrame,
+    edges: Column,
+    px: Column,
+    py: Column,
+    qx: Column,
+    qy: Column,
+    active: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: whether segment P-Q lies in the closed region and meets its interior.
 
-    ``edges`` must hold every edge whose y-range meets the segment's y-range. The segment is cut
-    at every point where it meets an edge; pieces that run along an edge are border; every other
-    piece is classified by its midpoint. A zero-length segment is classified as its point.
+    Evaluated for rows where ``active`` holds (NULL elsewhere). ``edges`` must hold every edge
+    whose y-range meets the segment's. The segment is cut at every point where it meets an edge;
+    pieces that run along an edge are border; every other piece is classified by its midpoint.
+    A zero-length segment is classified as its point. The intermediate arrays (cut positions,
+    runs along edges, piece classes) are columns of their own, so each is computed once per row.
     """
     rx = qx - px
     ry = qy - py
     rr = rx * rx + ry * ry
+    staged = df.withColumn("_f_sedges", F.when(active, edges))
+    e_all = F.col("_f_sedges")
+    # Only edges whose bounding box overlaps the segment's can cut it or run along it.
+    staged = staged.withColumn(
+        "_f_hits",
+        F.filter(
+            e_all,
+            lambda e: (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]))
+            & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx))
+            & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]))
+            & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy)),
+        ),
+    )
+    hits = F.col("_f_hits")
 
     def cuts_of(e: Column) -> Column:
         sx = e["x2"] - e["x1"]
@@ -226,63 +345,80 @@ def segment_inside(edges: Column, px: Column, py: Column, qx: Column, qy: Column
         ta = F.try_divide(ax * rx + ay * ry, rr)
         tb = F.try_divide((e["x2"] - px) * rx + (e["y2"] - py) * ry, rr)
         collinear = (denom == 0) & ((ax * ry - ay * rx) == 0)
-        return (
-            F.when(denom != 0, F.when(crossing, F.array(t)).otherwise(F.array().cast("array<double>")))
-            .when(collinear, F.array(ta, tb))
-            .otherwise(F.array().cast("array<double>"))
-        )
+        empty = F.array().cast("array<double>")
+        return F.when(denom != 0, F.when(crossing, F.array(t)).otherwise(empty)).when(
+            collinear, F.array(ta, tb)
+        ).otherwise(empty)
 
     def span_of(e: Column) -> Column:
         sx = e["x2"] - e["x1"]
         sy = e["y2"] - e["y1"]
         ax = e["x1"] - px
         ay = e["y1"] - py
-        denom = rx * sy - ry * sx
-        collinear = (denom == 0) & ((ax * ry - ay * rx) == 0)
+        collinear = ((rx * sy - ry * sx) == 0) & ((ax * ry - ay * rx) == 0)
         ta = F.try_divide(ax * rx + ay * ry, rr)
         tb = F.try_divide((e["x2"] - px) * rx + (e["y2"] - py) * ry, rr)
         lo = F.greatest(F.least(ta, tb), F.lit(0.0))
         hi = F.least(F.greatest(ta, tb), F.lit(1.0))
-        return F.struct(lo.alias("lo"), hi.alias("hi"), e["p"].alias("p"), (collinear & (lo < hi)).alias("ok"))
+        return F.struct(
+            lo.alias("lo"), hi.alias("hi"), e["p"].alias("p"), (collinear & (lo < hi)).alias("ok")
+        )
 
-    raw = F.flatten(F.transform(edges, cuts_of))
     clipped = F.transform(
-        F.filter(raw, lambda t: (t >= -_CUT_SLACK) & (t <= 1 + _CUT_SLACK)),
+        F.filter(F.flatten(F.transform(hits, cuts_of)), lambda t: (t >= -_CUT_SLACK) & (t <= 1 + _CUT_SLACK)),
         lambda t: F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0)),
     )
-    cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), clipped)))
-    spans = F.filter(F.transform(edges, span_of), lambda s: s["ok"])
-    pieces = F.filter(
+    staged = staged.withColumn(
+        "_f_cuts", F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), clipped)))
+    )
+    staged = staged.withColumn("_f_spans", F.filter(F.transform(hits, span_of), lambda s: s["ok"]))
+    cuts = F.col("_f_cuts")
+    staged = staged.withColumn(
+        "_f_mids",
         F.transform(
-            F.sequence(F.lit(2), F.size(cuts)),
-            lambda i: F.struct(
-                F.element_at(cuts, i - 1).alias("t0"), F.element_at(cuts, i).alias("t1")
+            F.filter(
+                F.sequence(F.lit(2), F.size(cuts)),
+                lambda i: (F.element_at(cuts, i) - F.element_at(cuts, i - 1)) > _MIN_PIECE,
             ),
+            lambda i: (F.element_at(cuts, i) + F.element_at(cuts, i - 1)) / 2,
         ),
-        lambda pc: (pc["t1"] - pc["t0"]) > _MIN_PIECE,
     )
+    spans = F.col("_f_spans")
 
-    def piece_class(pc: Column) -> Column:
-        tm = (pc["t0"] + pc["t1"]) / 2
-        mx = px + tm * rx
-        my = py + tm * ry
+    def piece_class(tm: Column) -> Column:
         along = F.transform(
             F.filter(spans, lambda s: (s["lo"] <= tm) & (tm <= s["hi"])), lambda s: s["p"]
         )
-        return point_class(edges, mx, my, along)
+        return point_class(e_all, px + tm * rx, py + tm * ry, along)
 
-    classes = F.transform(pieces, piece_class)
+    staged = staged.withColumn("_f_classes", F.transform(F.col("_f_mids"), piece_class))
+    classes = F.col("_f_classes")
     as_segment = ~F.exists(classes, lambda c: c == EXTERIOR) & F.exists(
         classes, lambda c: c == INTERIOR
     )
-    as_point = point_class(edges, px, py) == INTERIOR
-    return F.when(rr == 0, as_point).otherwise(as_segment)
+    as_point = point_class(e_all, px, py) == INTERIOR
+    result = F.when(active, F.when(rr == 0, as_point).otherwise(as_segment))
+    return staged.withColumn(out, result).drop(
+        "_f_sedges", "_f_hits", "_f_cuts", "_f_spans", "_f_mids", "_f_classes"
+    )
 
 
 # ---------------------------------------------------------------------------------------------
 # Table-level operators.
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy geometry at least one partition per core.
+
+    Large inputs already have many partitions and are left alone; a small input read from one
+    file (or one row group) would otherwise run on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _in_box(x: Column, y: Column) -> Column:
     return (
         (x >= F.col("_f_xmin"))
@@ -318,6 +454,8 @@ _HELPERS = [
     "_f_ymax",
     "_f_h",
     "_f_top",
+    "_f_s",
+    "_f_top2",
     "_f_qlevel",
     "_f_qband",
     "_f_level",
@@ -327,16 +465,22 @@ _HELPERS = [
 
 
 def with_point_inside(
-    df: DataFrame, index: FenceIndex, x: str | Column, y: str | Column, out: str = "inside"
+    df: DataFrame,
+    index: FenceIndex,
+    x: str | Column,
+    y: str | Column,
+    out: str = "inside",
+    restricted: str | None = None,
 ) -> DataFrame:
     """Add ``out``: whether the point (x, y) of each row is in its project's region interior.
 
     NULL when x or y is NULL or the project (column ``project_id``) has no non-null shape; false
-    on the border, outside, or for an empty region.
+    on the border, outside, or for an empty region. With ``restricted``, also add that column:
+    true when the project has a boundary row with a non-null shape.
     """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
-    base = _attach_meta(df.withColumn("_f_px", xc).withColumn("_f_py", yc), index)
+    base = _attach_meta(spread(df).withColumn("_f_px", xc).withColumn("_f_py", yc), index)
     px, py = F.col("_f_px"), F.col("_f_py")
     known = F.col("_f_has_shape") & px.isNotNull() & py.isNotNull()
     boxed = known & F.col("_f_ymin").isNotNull() & _in_box(px, py)
@@ -348,11 +492,45 @@ def with_point_inside(
         .when(~boxed, F.lit(False))
         .otherwise(point_class(edges, px, py) == INTERIOR)
     )
-    return banded.withColumn(out, inside).drop(*_HELPERS, "_f_px", "_f_py")
+    banded = banded.withColumn(out, inside)
+    if restricted:
+        banded = banded.withColumn(restricted, F.coalesce(F.col("_f_has_shape"), F.lit(False)))
+    return banded.drop(*_HELPERS, "_f_px", "_f_py")
+
+
+def _meets(e: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
+    """The closed segment P-Q and the edge may meet (true also when too close to tell)."""
+    rx, ry = qx - px, qy - py
+    sx, sy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    rlen = F.sqrt(rx * rx + ry * ry)
+    slen = F.sqrt(sx * sx + sy * sy)
+    # Signed distances of the edge ends from line PQ, and of P and Q from the edge's line.
+    d1 = F.try_divide(rx * (e["y1"] - py) - ry * (e["x1"] - px), rlen)
+    d2 = F.try_divide(rx * (e["y2"] - py) - ry * (e["x2"] - px), rlen)
+    d3 = F.try_divide(sx * (py - e["y1"]) - sy * (px - e["x1"]), slen)
+    d4 = F.try_divide(sx * (qy - e["y1"]) - sy * (qx - e["x1"]), slen)
+
+    def apart(a: Column, b: Column) -> Column:
+        return F.coalesce(
+            ((a > _MEET_SLACK) & (b > _MEET_SLACK)) | ((a < -_MEET_SLACK) & (b < -_MEET_SLACK)),
+            F.lit(False),
+        )
+
+    boxes = (
+        (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]) + _MEET_SLACK)
+        & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx) + _MEET_SLACK)
+        & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]) + _MEET_SLACK)
+        & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy) + _MEET_SLACK)
+    )
+    return boxes & ~apart(d1, d2) & ~apart(d3, d4)
 
 
 def with_segment_inside(
-    df: DataFrame, index: FenceIndex, geom: str = "geom", out: str = "inside"
+    df: DataFrame,
+    index: FenceIndex,
+    geom: str = "geom",
+    out: str = "inside",
+    restricted: str | None = None,
 ) -> DataFrame:
     """Add ``out``: whether the two-point segment ``geom`` lies wholly inside its project's region.
 
@@ -361,7 +539,7 @@ def with_segment_inside(
     """
     g = F.col(geom)
     base = (
-        df.withColumn("_f_px", F.element_at(g, 1)["lon"])
+        spread(df).withColumn("_f_px", F.element_at(g, 1)["lon"])
         .withColumn("_f_py", F.element_at(g, 1)["lat"])
         .withColumn("_f_qx", F.element_at(g, 2)["lon"])
         .withColumn("_f_qy", F.element_at(g, 2)["lat"])
@@ -378,6 +556,39 @@ def with_segment_inside(
         & qy.isNotNull()
     )
     boxed = known & F.col("_f_ymin").isNotNull() & _in_box(px, py) & _in_box(qx, qy)
+
+    # Screen with the smallest cell that holds the segment's bounding box.
+    s = F.col("_f_s")
+    extent = F.greatest(F.abs(qx - px), F.abs(qy - py))
+    clevel = F.least(
+        F.greatest(F.ceil(F.log2(extent * (1 + 1e-9) / s)), F.lit(0)), F.col("_f_top2")
+    ).cast("int")
+    clevel = F.when(extent > 0, clevel).otherwise(F.lit(0))
+    csize = s * F.pow(F.lit(2.0), clevel)
+    cx = F.floor((F.least(px, qx) - F.col("_f_xmin")) / csize)
+    cy = F.floor((F.least(py, qy) - F.col("_f_ymin")) / csize)
+    keyed = (
+        base.withColumn("_f_qclevel", F.when(boxed, clevel))
+        .withColumn("_f_qcx", F.when(boxed, cx))
+        .withColumn("_f_qcy", F.when(boxed, cy))
+    )
+    cells = index.cell_side()
+    screened = keyed.join(
+        cells,
+        (keyed["project_id"] == cells["_f_project"])
+        & (keyed["_f_qclevel"] == cells["_f_clevel"])
+        & (keyed["_f_qcx"] == cells["_f_cx"])
+        & (keyed["_f_qcy"] == cells["_f_cy"]),
+        "left",
+    ).drop(cells["_f_project"])
+    near = F.coalesce(F.col("_f_cedges"), F.array().cast(screened.schema["_f_cedges"].dataType))
+    screened = screened.withColumn(
+        "_f_touch", F.exists(near, lambda e: _meets(e, px, py, qx, qy))
+    )
+    touch = F.col("_f_touch")
+
+    # A segment that meets no edge lies in one face: its start point decides, with the edges of
+    # the level-0 band. Otherwise take the band of the segment's height and cut it into pieces.
     h = F.col("_f_h")
     low = F.least(py, qy) - F.col("_f_ymin")
     span = F.abs(qy - py)
@@ -386,13 +597,39 @@ def with_segment_inside(
     ).cast("int")
     level = F.when(span > 0, level).otherwise(F.lit(0))
     band = F.floor(low / (h * F.pow(F.lit(2.0), level)))
-    banded = _attach_band(base, index, F.when(boxed, level), F.when(boxed, band))
+    start_band = F.floor((py - F.col("_f_ymin")) / h)
+    banded = _attach_band(
+        screened,
+        index,
+        F.when(boxed, F.when(touch, level).otherwise(F.lit(0))),
+        F.when(boxed, F.when(touch, band).otherwise(start_band)),
+    )
     edges = F.coalesce(F.col("_f_edges"), F.array().cast(banded.schema["_f_edges"].dataType))
+    banded = with_segment_stages(
+        banded, edges, px, py, qx, qy, F.coalesce(boxed & touch, F.lit(False)), "_f_full"
+    )
     inside = (
         F.when(~known | F.col("_f_has_shape").isNull(), F.lit(None).cast("boolean"))
         .when(~boxed, F.lit(False))
-        .otherwise(segment_inside(edges, px, py, qx, qy))
+        .when(~touch, point_class(edges, px, py) == INTERIOR)
+        .otherwise(F.col("_f_full"))
     )
-    return banded.withColumn(out, inside).drop(
-        *_HELPERS, "_f_px", "_f_py", "_f_qx", "_f_qy", "_f_glen"
+    banded = banded.withColumn(out, inside).drop("_f_full")
+    if restricted:
+        banded = banded.withColumn(restricted, F.coalesce(F.col("_f_has_shape"), F.lit(False)))
+    return banded.drop(
+        *_HELPERS,
+        "_f_px",
+        "_f_py",
+        "_f_qx",
+        "_f_qy",
+        "_f_glen",
+        "_f_qclevel",
+        "_f_qcx",
+        "_f_qcy",
+        "_f_clevel",
+        "_f_cx",
+        "_f_cy",
+        "_f_cedges",
+        "_f_touch",
     )
