@@ -54,7 +54,7 @@ def lat_of(point: str | Column) -> Column:
 def segment_point(seg: str | Column, n: int) -> Column:
     """The n-th point (1-based) of a segment, NULL when the segment or the point is absent."""
     seg = _col(seg)
-    return F.when(F.size(seg) >= n, F.element_at(seg, n))
+    return F.try_element_at(seg, F.lit(n))
 
 
 def _number_text(x: Column) -> Column:

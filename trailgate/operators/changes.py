@@ -113,10 +113,10 @@ def _movement_columns(df: DataFrame) -> DataFrame:
         "duration",
         "distance",
         "speed",
-        F.element_at("geom", 1)["lon"].alias("start_lon"),
-        F.element_at("geom", 1)["lat"].alias("start_lat"),
-        F.element_at("geom", 2)["lon"].alias("end_lon"),
-        F.element_at("geom", 2)["lat"].alias("end_lat"),
+        F.try_element_at("geom", F.lit(1))["lon"].alias("start_lon"),
+        F.try_element_at("geom", F.lit(1))["lat"].alias("start_lat"),
+        F.try_element_at("geom", F.lit(2))["lon"].alias("end_lon"),
+        F.try_element_at("geom", F.lit(2))["lat"].alias("end_lat"),
     )
 
 

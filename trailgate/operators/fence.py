@@ -88,7 +88,7 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
         F.explode("part").alias("ring"),
     ).where(F.size("ring") >= 2)
     n = F.size("ring")
-    closed = F.element_at("ring", 1) == F.element_at("ring", -1)
+    closed = F.try_element_at("ring", F.lit(1)) == F.try_element_at("ring", F.lit(-1))
     count = F.when(closed, n - 1).otherwise(n)
 
     def edge(i: Column) -> Column:
@@ -413,6 +413,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already have many partitions and are left alone; a small input read from one
     file (or one row group) would otherwise run on a single core.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -539,10 +541,10 @@ def with_segment_inside(
     """
     g = F.col(geom)
     base = (
-        spread(df).withColumn("_f_px", F.element_at(g, 1)["lon"])
-        .withColumn("_f_py", F.element_at(g, 1)["lat"])
-        .withColumn("_f_qx", F.element_at(g, 2)["lon"])
-        .withColumn("_f_qy", F.element_at(g, 2)["lat"])
+        spread(df).withColumn("_f_px", F.try_element_at(g, F.lit(1))["lon"])
+        .withColumn("_f_py", F.try_element_at(g, F.lit(1))["lat"])
+        .withColumn("_f_qx", F.try_element_at(g, F.lit(2))["lon"])
+        .withColumn("_f_qy", F.try_element_at(g, F.lit(2))["lat"])
     )
     base = _attach_meta(base.withColumn("_f_glen", F.size(g)), index)
     px, py, qx, qy = (F.col(c) for c in ("_f_px", "_f_py", "_f_qx", "_f_qy"))
