@@ -31,6 +31,7 @@ from trailgate.schemas import (
     STATE_TABLES,
 )
 from trailgate.session import work_dir
+from trailgate.sources.tables import table_path
 
 SUMMARY_SCHEMA = "table_name string, removed bigint, added bigint, labels_filled bigint, rows_after bigint"
 
@@ -73,26 +74,29 @@ def sync(
     empty). The next state is committed under ``state_root``.
     """
     store = StateStore(spark, state_root)
-    if store.current() is not None:
-        state = {t: store.read(t) for t in STATE_TABLES}
-    elif initial_state_root is not None:
-        base = Snapshot(spark, initial_state_root)
-        state = {t: base.table(t) for t in STATE_TABLES}
-    else:
-        state = {
-            "published_locations": T.empty(spark, PUBLISHED_LOCATIONS),
-            "published_movements": T.empty(spark, PUBLISHED_MOVEMENTS),
-            "location_ledger": T.empty(spark, LOCATION_LEDGER),
-            "movement_ledger": T.empty(spark, MOVEMENT_LEDGER),
-        }
+    if store.current() is None:
+        if initial_state_root is not None:
+            store.adopt(initial_state_root)
+        else:
+            folder = store.new_version()
+            empties = {
+                "published_locations": PUBLISHED_LOCATIONS,
+                "published_movements": PUBLISHED_MOVEMENTS,
+                "location_ledger": LOCATION_LEDGER,
+                "movement_ledger": MOVEMENT_LEDGER,
+            }
+            for table, schema in empties.items():
+                write_table(T.empty(spark, schema), folder, table)
+            store.commit({t: table_path(folder, t) for t in STATE_TABLES})
+    state = {t: store.read(t) for t in STATE_TABLES}
     snap = Snapshot(spark, source_root, state)
     changes = ChangeSets.of(snap, persist=True)
-    name, folder = store.new_version()
+    folder = store.new_version()
     try:
         summary = _write_next_state(snap, changes, folder)
     finally:
         changes.unpersist()
-    store.commit(name)
+    store.commit({t: table_path(folder, t) for t in STATE_TABLES})
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
