@@ -60,13 +60,19 @@ def with_boundary_row(df: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def distinct_fixes(locations: DataFrame) -> DataFrame:
-    """One row per fix_id; rows sharing a fix_id are copies of one fix."""
-    return locations.dropDuplicates(FIX_KEY)
+    """One row per fix_id.
+
+    Rows sharing a fix_id are copies of one fix, so removing exact repeats leaves one row per
+    id. That is a hash aggregation on the row itself, with a map-side combine; keeping the
+    first row per id would need a sort-based aggregation, since points and texts cannot sit in
+    a hash aggregation buffer.
+    """
+    return locations.distinct()
 
 
 def distinct_movements(movements: DataFrame) -> DataFrame:
-    """One row per movement key; rows sharing a key are copies of one movement."""
-    return movements.dropDuplicates(MOVEMENT_KEY)
+    """One row per movement key; rows sharing a key are copies, as for fixes."""
+    return movements.distinct()
 
 
 def ledger_with_source(

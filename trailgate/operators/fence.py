@@ -178,10 +178,16 @@ def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None) ->
     meta = meta.persist()
     bands = bands.persist()
     cells = cells.persist()
-    size = bands.agg(F.sum(F.size("_f_edges")).alias("n")).first()["n"] or 0
-    size += cells.agg(F.sum(F.size("_f_cedges")).alias("n")).first()["n"] or 0
-    projects = meta.count()
-    broadcast = size <= BROADCAST_EDGE_ENTRIES and projects <= 1_000_000
+    # One job materialises all three parts and measures them for the broadcast decision.
+    sizes = (
+        bands.select(F.size("_f_edges").alias("n"), F.lit(0).alias("p"))
+        .unionByName(cells.select(F.size("_f_cedges").alias("n"), F.lit(0).alias("p")))
+        .unionByName(meta.select(F.lit(0).alias("n"), F.lit(1).alias("p")))
+        .agg(F.sum("n").alias("entries"), F.sum("p").alias("projects"))
+        .first()
+    )
+    entries, projects = sizes["entries"] or 0, sizes["projects"] or 0
+    broadcast = entries <= BROADCAST_EDGE_ENTRIES and projects <= 1_000_000
     return FenceIndex(meta=meta, bands=bands, cells=cells, broadcast=broadcast)
 
 
@@ -407,16 +413,24 @@ def with_segment_stages(
 # Table-level operators.
 
 
+# Inputs the optimizer estimates below this many bytes per core are spread over all cores.
+SPREAD_BYTES_PER_CORE = 32 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy geometry at least one partition per core.
 
-    Large inputs already have many partitions and are left alone; a small input read from one
-    file (or one row group) would otherwise run on a single core.
+    A small input (one file, one row group, or a few coalesced shuffle partitions) would run the
+    geometry on one or two cores; it is redistributed round-robin, which costs little at that
+    size. Inputs estimated larger than SPREAD_BYTES_PER_CORE per core already come in many
+    partitions and are left alone. The estimate comes from the optimizer, without running
+    anything.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) < cores * SPREAD_BYTES_PER_CORE:
         return df.repartition(cores)
     return df
 

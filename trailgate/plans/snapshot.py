@@ -12,7 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailgate.operators import changes
 from trailgate.operators.fence import FenceIndex, build_fence_index
-from trailgate.sources.tables import SourceTables
+from trailgate.sources.tables import SourceTables, table_path
+
+# Fence indexes built in this process, keyed by the boundaries files they were built from (path,
+# sizes and modification times), so that jobs of one session share one index until a file changes.
+_FENCES: dict[tuple, FenceIndex] = {}
+
+
+def _files_signature(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    files = fs.listFiles(jpath, True)
+    parts = []
+    while files.hasNext():
+        f = files.next()
+        parts.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return (spark.sparkContext.applicationId, path, tuple(sorted(parts)))
+
+
+def fence_for(spark: SparkSession, root: str) -> FenceIndex:
+    """The fence index of the boundaries table under ``root``, built once per file version."""
+    key = _files_signature(spark, table_path(root, "boundaries"))
+    if key is not None and key in _FENCES:
+        return _FENCES[key]
+    from trailgate.sources.tables import read_table
+
+    index = build_fence_index(read_table(spark, root, "boundaries"))
+    if key is not None:
+        _FENCES[key] = index
+    return index
 
 
 class Snapshot:
@@ -36,7 +67,9 @@ class Snapshot:
 
     @cached_property
     def fence(self) -> FenceIndex:
-        return build_fence_index(self.table("boundaries"))
+        if "boundaries" in self._override:
+            return build_fence_index(self._override["boundaries"])
+        return fence_for(self.spark, self.root)
 
     def locations_to_add(self) -> DataFrame:
         return changes.locations_to_add(
