@@ -32,7 +32,11 @@ def reference_sql(name: str) -> str:
         uses.insert(0, "fix_inside")
     if not uses:
         return query
-    return "WITH " + ",\n".join(_fragment(u) for u in uses) + "\n" + query
+    shared = ",\n".join(_fragment(u) for u in uses)
+    stripped = query.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return "WITH " + shared + ",\n" + stripped[4:].lstrip()
+    return "WITH " + shared + "\n" + query
 
 
 def available() -> list[str]:
