@@ -34,7 +34,7 @@ from trailgate.schemas import (
     PUBLISHED_MOVEMENTS,
 )
 from trailgate.session import create_text_file, list_names, read_text, work_dir
-from trailgate.sources.tables import read_table
+from trailgate.sources.tables import read_table, table_path
 
 LOCATION_COLUMNS = ["project_id", "animal_id", "fix_id", "fix_date", "lat", "lon"]
 MOVEMENT_COLUMNS = [
@@ -160,23 +160,36 @@ def run_stream(
     return query
 
 
-def _source_stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int) -> DataFrame:
-    # The table is a file or folder named <name>.parquet under root; new files that appear there
-    # are new rows.
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "true")
-        .parquet(root)
-    )
+def source_stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int) -> DataFrame:
+    """Stream of the rows of table ``name`` under ``root``; files added to it are new rows.
+
+    The table is either a folder ``<name>.parquet`` of part files or a single file of that name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def stream_publish_locations(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """Publish the fixes under ``root`` as a stream, then return every fix it published."""
-    out = work_dir(spark, "stream_locations")
+def stream_publish_locations(
+    spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None
+) -> DataFrame:
+    """Publish the fixes under ``root`` as a stream, then return every fix it published.
+
+    ``out`` holds the stream's checkpoint and the published batches; running again with the
+    same ``out`` continues where the last run stopped.
+    """
+    out = out or work_dir(spark, "stream_locations")
     eligible = eligible_location_stream(
-        _source_stream(spark, root, "locations", LOCATIONS, files_per_batch),
+        source_stream(spark, root, "locations", LOCATIONS, files_per_batch),
         read_table(spark, root, "boundaries"),
         read_table(spark, root, "projects"),
         read_table(spark, root, "location_ledger"),
@@ -190,11 +203,16 @@ def stream_publish_locations(spark: SparkSession, root: str, files_per_batch: in
     return rows.select(*LOCATION_COLUMNS)
 
 
-def stream_publish_movements(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """Publish the movements under ``root`` as a stream, then return every movement published."""
-    out = work_dir(spark, "stream_movements")
+def stream_publish_movements(
+    spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None
+) -> DataFrame:
+    """Publish the movements under ``root`` as a stream, then return every movement published.
+
+    ``out`` works as for :func:`stream_publish_locations`.
+    """
+    out = out or work_dir(spark, "stream_movements")
     eligible = eligible_movement_stream(
-        _source_stream(spark, root, "movements", MOVEMENTS, files_per_batch),
+        source_stream(spark, root, "movements", MOVEMENTS, files_per_batch),
         read_table(spark, root, "boundaries"),
         read_table(spark, root, "projects"),
         read_table(spark, root, "movement_ledger"),
