@@ -24,8 +24,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 EDGES_PER_BAND = 8
 MAX_BASE_BANDS = 1 << 14
@@ -44,6 +46,33 @@ _MEET_SLACK = 1e-9
 
 INTERIOR, BORDER, EXTERIOR = 2, 1, 0
 
+EDGE = StructType(
+    [
+        StructField("p", LongType()),
+        StructField("x1", DoubleType()),
+        StructField("y1", DoubleType()),
+        StructField("x2", DoubleType()),
+        StructField("y2", DoubleType()),
+    ]
+)
+EDGES = ArrayType(EDGE)
+
+# The geometry expressions are large trees of higher-order functions over fixed helper columns.
+# They are built once per Spark application and reused, instead of being rebuilt call by call.
+_BUILT: dict[tuple, object] = {}
+
+
+def _built_once(build):
+    def cached(*args):
+        key = (SparkContext._active_spark_context.applicationId, build.__name__, args)
+        if key not in _BUILT:
+            _BUILT[key] = build(*args)
+        return _BUILT[key]
+
+    cached.__name__ = build.__name__
+    cached.__doc__ = build.__doc__
+    return cached
+
 
 @dataclass
 class FenceIndex:
@@ -301,41 +330,31 @@ def point_class(
     return _let(flags, classify)
 
 
-def with_segment_stages(
-    df: DataFrame,
-    edges: Column,
-    px: Column,
-    py: Column,
-    qx: Column,
-    qy: Column,
-    active: Column,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: whether segment P-Q lies in the closed region and meets its interior.
+@_built_once
+def _segment_stage_columns() -> list[dict[str, Column]]:
+    """Columns, in dependency order, that test segments of rows with ``_f_active`` set.
 
-    Evaluated for rows where ``active`` holds (NULL elsewhere). ``edges`` must hold every edge
+    The segment runs from (_f_px, _f_py) to (_f_qx, _f_qy); ``_f_sedges`` must hold every edge
     whose y-range meets the segment's. The segment is cut at every point where it meets an edge;
     pieces that run along an edge are border; every other piece is classified by its midpoint.
-    A zero-length segment is classified as its point. The intermediate arrays (cut positions,
-    runs along edges, piece classes) are columns of their own, so each is computed once per row.
+    ``_f_full`` is true when the segment lies in the closed region and meets its interior. Each
+    intermediate array (edges near the segment, cut positions, runs along edges, piece
+    classes) is a column of its own, so it is computed once per row.
     """
+    px, py, qx, qy = (F.col(c) for c in ("_f_px", "_f_py", "_f_qx", "_f_qy"))
     rx = qx - px
     ry = qy - py
     rr = rx * rx + ry * ry
-    staged = df.withColumn("_f_sedges", F.when(active, edges))
     e_all = F.col("_f_sedges")
-    # Only edges whose bounding box overlaps the segment's can cut it or run along it.
-    staged = staged.withColumn(
-        "_f_hits",
-        F.filter(
-            e_all,
-            lambda e: (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]))
+    hits = F.col("_f_hits")
+
+    def near(e: Column) -> Column:
+        return (
+            (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]))
             & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx))
             & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]))
-            & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy)),
-        ),
-    )
-    hits = F.col("_f_hits")
+            & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy))
+        )
 
     def cuts_of(e: Column) -> Column:
         sx = e["x2"] - e["x1"]
@@ -371,25 +390,21 @@ def with_segment_stages(
         )
 
     clipped = F.transform(
-        F.filter(F.flatten(F.transform(hits, cuts_of)), lambda t: (t >= -_CUT_SLACK) & (t <= 1 + _CUT_SLACK)),
+        F.filter(
+            F.flatten(F.transform(hits, cuts_of)),
+            lambda t: (t >= -_CUT_SLACK) & (t <= 1 + _CUT_SLACK),
+        ),
         lambda t: F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0)),
     )
-    staged = staged.withColumn(
-        "_f_cuts", F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), clipped)))
-    )
-    staged = staged.withColumn("_f_spans", F.filter(F.transform(hits, span_of), lambda s: s["ok"]))
     cuts = F.col("_f_cuts")
-    staged = staged.withColumn(
-        "_f_mids",
-        F.transform(
-            F.filter(
-                F.sequence(F.lit(2), F.size(cuts)),
-                lambda i: (F.element_at(cuts, i) - F.element_at(cuts, i - 1)) > _MIN_PIECE,
-            ),
-            lambda i: (F.element_at(cuts, i) + F.element_at(cuts, i - 1)) / 2,
+    spans = F.col("_f_spans")
+    mids = F.transform(
+        F.filter(
+            F.sequence(F.lit(2), F.size(cuts)),
+            lambda i: (F.element_at(cuts, i) - F.element_at(cuts, i - 1)) > _MIN_PIECE,
         ),
+        lambda i: (F.element_at(cuts, i) + F.element_at(cuts, i - 1)) / 2,
     )
-    spans = F.col("_f_spans")
 
     def piece_class(tm: Column) -> Column:
         along = F.transform(
@@ -397,16 +412,26 @@ def with_segment_stages(
         )
         return point_class(e_all, px + tm * rx, py + tm * ry, along)
 
-    staged = staged.withColumn("_f_classes", F.transform(F.col("_f_mids"), piece_class))
     classes = F.col("_f_classes")
     as_segment = ~F.exists(classes, lambda c: c == EXTERIOR) & F.exists(
         classes, lambda c: c == INTERIOR
     )
-    as_point = point_class(e_all, px, py) == INTERIOR
-    result = F.when(active, F.when(rr == 0, as_point).otherwise(as_segment))
-    return staged.withColumn(out, result).drop(
-        "_f_sedges", "_f_hits", "_f_cuts", "_f_spans", "_f_mids", "_f_classes"
-    )
+    active = F.col("_f_active")
+    return [
+        {"_f_hits": F.when(active, F.filter(e_all, near))},
+        {
+            "_f_cuts": F.array_sort(
+                F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), clipped))
+            ),
+            "_f_spans": F.filter(F.transform(hits, span_of), lambda s: s["ok"]),
+        },
+        {"_f_classes": F.transform(mids, piece_class)},
+        {
+            "_f_full": F.when(
+                active, F.when(rr == 0, F.col("_f_pclass") == INTERIOR).otherwise(as_segment)
+            )
+        },
+    ]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -496,22 +521,29 @@ def with_point_inside(
     """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
-    base = _attach_meta(spread(df).withColumn("_f_px", xc).withColumn("_f_py", yc), index)
+    base = _attach_meta(spread(df).withColumns({"_f_px": xc, "_f_py": yc}), index)
+    boxed, band, inside = _point_columns()
+    banded = _attach_band(base, index, F.lit(0).cast("int"), band)
+    extra = {out: inside}
+    if restricted:
+        extra[restricted] = F.coalesce(F.col("_f_has_shape"), F.lit(False))
+    return banded.withColumns(extra).drop(*_HELPERS, "_f_px", "_f_py")
+
+
+@_built_once
+def _point_columns() -> tuple[Column, Column, Column]:
+    """Box test, level-0 band and containment of the point in helper columns _f_px, _f_py."""
     px, py = F.col("_f_px"), F.col("_f_py")
     known = F.col("_f_has_shape") & px.isNotNull() & py.isNotNull()
     boxed = known & F.col("_f_ymin").isNotNull() & _in_box(px, py)
     band = F.when(boxed, F.floor((py - F.col("_f_ymin")) / F.col("_f_h")))
-    banded = _attach_band(base, index, F.lit(0).cast("int"), band)
-    edges = F.coalesce(F.col("_f_edges"), F.array().cast(banded.schema["_f_edges"].dataType))
+    edges = F.coalesce(F.col("_f_edges"), F.array().cast(EDGES))
     inside = (
         F.when(~known | F.col("_f_has_shape").isNull(), F.lit(None).cast("boolean"))
         .when(~boxed, F.lit(False))
         .otherwise(point_class(edges, px, py) == INTERIOR)
     )
-    banded = banded.withColumn(out, inside)
-    if restricted:
-        banded = banded.withColumn(restricted, F.coalesce(F.col("_f_has_shape"), F.lit(False)))
-    return banded.drop(*_HELPERS, "_f_px", "_f_py")
+    return boxed, band, inside
 
 
 def _meets(e: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
@@ -554,23 +586,65 @@ def with_segment_inside(
     NULL when the segment or one of its points is NULL, or the project has no non-null shape.
     """
     g = F.col(geom)
-    base = (
-        spread(df).withColumn("_f_px", F.try_element_at(g, F.lit(1))["lon"])
-        .withColumn("_f_py", F.try_element_at(g, F.lit(1))["lat"])
-        .withColumn("_f_qx", F.try_element_at(g, F.lit(2))["lon"])
-        .withColumn("_f_qy", F.try_element_at(g, F.lit(2))["lat"])
+    a, b = F.try_element_at(g, F.lit(1)), F.try_element_at(g, F.lit(2))
+    base = spread(df).withColumns(
+        {
+            "_f_px": a["lon"],
+            "_f_py": a["lat"],
+            "_f_qx": b["lon"],
+            "_f_qy": b["lat"],
+            "_f_glen": F.size(g),
+        }
+    )
+    base = _attach_meta(base, index)
+    screen, touch, key = _segment_columns()
+    keyed = base.withColumns(screen)
+    cells = index.cell_side()
+    screened = keyed.join(
+        cells,
+        (keyed["project_id"] == cells["_f_project"])
+        & (keyed["_f_qclevel"] == cells["_f_clevel"])
+        & (keyed["_f_qcx"] == cells["_f_cx"])
+        & (keyed["_f_qcy"] == cells["_f_cy"]),
+        "left",
+    ).drop(cells["_f_project"])
+    screened = screened.withColumns(touch)
+    banded = _attach_band(screened, index, key["level"], key["band"])
+    staged = banded.withColumns(key["edges"])
+    for columns in _segment_stage_columns():
+        staged = staged.withColumns(columns)
+    extra = {out: key["inside"]}
+    if restricted:
+        extra[restricted] = F.coalesce(F.col("_f_has_shape"), F.lit(False))
+    staged = staged.withColumns(extra)
+    return staged.drop(
+        *_HELPERS,
+        *screen,
+        *touch,
+        *key["edges"],
+        "_f_px",
+        "_f_py",
+        "_f_qx",
+        "_f_qy",
+        "_f_glen",
+        "_f_clevel",
+        "_f_cx",
+        "_f_cy",
+        "_f_cedges",
+        "_f_hits",
+        "_f_cuts",
+        "_f_spans",
+        "_f_classes",
+        "_f_full",
     )
-    base = _attach_meta(base.withColumn("_f_glen", F.size(g)), index)
+
+
+@_built_once
+def _segment_columns() -> tuple[dict, dict, dict]:
+    """Screening keys, the touch test, and the band keys, edges and result of segment tests."""
     px, py, qx, qy = (F.col(c) for c in ("_f_px", "_f_py", "_f_qx", "_f_qy"))
-    known = (
-        F.col("_f_has_shape")
-        & g.isNotNull()
-        & (F.col("_f_glen") >= 2)
-        & px.isNotNull()
-        & py.isNotNull()
-        & qx.isNotNull()
-        & qy.isNotNull()
-    )
+    g_ok = (F.col("_f_glen") >= 2) & px.isNotNull() & py.isNotNull() & qx.isNotNull() & qy.isNotNull()
+    known = F.col("_f_has_shape") & F.coalesce(g_ok, F.lit(False))
     boxed = known & F.col("_f_ymin").isNotNull() & _in_box(px, py) & _in_box(qx, qy)
 
     # Screen with the smallest cell that holds the segment's bounding box.
@@ -581,71 +655,43 @@ def with_segment_inside(
     ).cast("int")
     clevel = F.when(extent > 0, clevel).otherwise(F.lit(0))
     csize = s * F.pow(F.lit(2.0), clevel)
-    cx = F.floor((F.least(px, qx) - F.col("_f_xmin")) / csize)
-    cy = F.floor((F.least(py, qy) - F.col("_f_ymin")) / csize)
-    keyed = (
-        base.withColumn("_f_qclevel", F.when(boxed, clevel))
-        .withColumn("_f_qcx", F.when(boxed, cx))
-        .withColumn("_f_qcy", F.when(boxed, cy))
-    )
-    cells = index.cell_side()
-    screened = keyed.join(
-        cells,
-        (keyed["project_id"] == cells["_f_project"])
-        & (keyed["_f_qclevel"] == cells["_f_clevel"])
-        & (keyed["_f_qcx"] == cells["_f_cx"])
-        & (keyed["_f_qcy"] == cells["_f_cy"]),
-        "left",
-    ).drop(cells["_f_project"])
-    near = F.coalesce(F.col("_f_cedges"), F.array().cast(screened.schema["_f_cedges"].dataType))
-    screened = screened.withColumn(
-        "_f_touch", F.exists(near, lambda e: _meets(e, px, py, qx, qy))
-    )
-    touch = F.col("_f_touch")
+    screen = {
+        "_f_known": known,
+        "_f_boxed": boxed,
+        "_f_qclevel": F.when(boxed, clevel),
+        "_f_qcx": F.when(boxed, F.floor((F.least(px, qx) - F.col("_f_xmin")) / csize)),
+        "_f_qcy": F.when(boxed, F.floor((F.least(py, qy) - F.col("_f_ymin")) / csize)),
+    }
+    near = F.coalesce(F.col("_f_cedges"), F.array().cast(EDGES))
+    touch = {"_f_touch": F.exists(near, lambda e: _meets(e, px, py, qx, qy))}
 
     # A segment that meets no edge lies in one face: its start point decides, with the edges of
     # the level-0 band. Otherwise take the band of the segment's height and cut it into pieces.
+    boxed_c, touch_c = F.col("_f_boxed"), F.col("_f_touch")
     h = F.col("_f_h")
-    low = F.least(py, qy) - F.col("_f_ymin")
     span = F.abs(qy - py)
     level = F.least(
         F.greatest(F.ceil(F.log2(span * (1 + 1e-9) / h)), F.lit(0)), F.col("_f_top")
     ).cast("int")
     level = F.when(span > 0, level).otherwise(F.lit(0))
-    band = F.floor(low / (h * F.pow(F.lit(2.0), level)))
+    band = F.floor((F.least(py, qy) - F.col("_f_ymin")) / (h * F.pow(F.lit(2.0), level)))
     start_band = F.floor((py - F.col("_f_ymin")) / h)
-    banded = _attach_band(
-        screened,
-        index,
-        F.when(boxed, F.when(touch, level).otherwise(F.lit(0))),
-        F.when(boxed, F.when(touch, band).otherwise(start_band)),
-    )
-    edges = F.coalesce(F.col("_f_edges"), F.array().cast(banded.schema["_f_edges"].dataType))
-    banded = with_segment_stages(
-        banded, edges, px, py, qx, qy, F.coalesce(boxed & touch, F.lit(False)), "_f_full"
-    )
+    edges = F.coalesce(F.col("_f_edges"), F.array().cast(EDGES))
+    active = F.coalesce(boxed_c & touch_c, F.lit(False))
     inside = (
-        F.when(~known | F.col("_f_has_shape").isNull(), F.lit(None).cast("boolean"))
-        .when(~boxed, F.lit(False))
-        .when(~touch, point_class(edges, px, py) == INTERIOR)
+        F.when(~F.col("_f_known") | F.col("_f_has_shape").isNull(), F.lit(None).cast("boolean"))
+        .when(~boxed_c, F.lit(False))
+        .when(~touch_c, F.col("_f_pclass") == INTERIOR)
         .otherwise(F.col("_f_full"))
     )
-    banded = banded.withColumn(out, inside).drop("_f_full")
-    if restricted:
-        banded = banded.withColumn(restricted, F.coalesce(F.col("_f_has_shape"), F.lit(False)))
-    return banded.drop(
-        *_HELPERS,
-        "_f_px",
-        "_f_py",
-        "_f_qx",
-        "_f_qy",
-        "_f_glen",
-        "_f_qclevel",
-        "_f_qcx",
-        "_f_qcy",
-        "_f_clevel",
-        "_f_cx",
-        "_f_cy",
-        "_f_cedges",
-        "_f_touch",
-    )
+    key = {
+        "level": F.when(boxed_c, F.when(touch_c, level).otherwise(F.lit(0))),
+        "band": F.when(boxed_c, F.when(touch_c, band).otherwise(start_band)),
+        "edges": {
+            "_f_sedges": edges,
+            "_f_active": active,
+            "_f_pclass": F.when(boxed_c, point_class(edges, px, py)),
+        },
+        "inside": inside,
+    }
+    return screen, touch, key
