@@ -1,5 +1,4 @@
 import json
-import math
 from datetime import datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
 
@@ -108,4 +107,3 @@ def test_iso_text(spark):
          (datetime(1960, 1, 1, 0, 0, 0, 1),)], "t timestamp_ntz")
     got = [r["s"] for r in df.select(iso_text("t").alias("s")).collect()]
     assert got == ["2016-01-01T20:45:55", "2016-01-01T20:45:55.005305", "1960-01-01T00:00:00.000001"]
-    assert not math.isnan(0.0)

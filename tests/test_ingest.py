@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.shapes import point, ring
 from trailgate import schemas
@@ -71,4 +70,3 @@ def test_boundaries(spark):
     assert len(merged["A"]) == 3 and merged["B"] is None and merged["C"] == []
     assert sorted(r["reason"] for r in out.quarantine.collect()) == [
         "coordinate_out_of_range", "ring_not_closed", "ring_too_short"]
-    assert F is not None

@@ -126,17 +126,6 @@ def _movement_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def eligible_fixes(locations: DataFrame, index: FenceIndex, projects: DataFrame) -> DataFrame:
-    """Visible fixes of opted-in projects that their boundary allows, one per fix_id.
-
-    Allowed means: the project has no non-null shape, or the point is inside. With a shape, a
-    fix without a position is not allowed.
-    """
-    cand = distinct_fixes(opted_in(visible(locations), projects))
-    fenced = with_fix_inside(cand, index)
-    return fenced.where(~F.col("restricted") | F.col("inside")).drop("inside", "restricted")
-
-
 def locations_to_add(
     locations: DataFrame, index: FenceIndex, ledger: DataFrame, projects: DataFrame
 ) -> DataFrame:

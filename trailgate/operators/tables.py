@@ -50,7 +50,13 @@ def number_rows(df: DataFrame, order: list[str | Column], first: int) -> DataFra
     per partition reaches the driver, never a row; no window runs over a single partition.
     """
     checkpoint_root(df.sparkSession)
-    laid_out = df.orderBy(*order).checkpoint(eager=True)
+    # The range partitioner samples its input before the sort reads it; keep the input so that
+    # whatever produced it (containment, joins) runs once.
+    source = df.persist()
+    try:
+        laid_out = source.orderBy(*order).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     with_pos = laid_out.withColumn("_n_part", F.spark_partition_id()).withColumn(
         "_n_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

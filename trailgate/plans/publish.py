@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailgate.operators import tables as T
 from trailgate.plans.snapshot import Snapshot
@@ -148,5 +147,3 @@ def rebuild_published_movements(spark: SparkSession, root: str) -> DataFrame:
     s = _no_state(spark, root)
     return T.backfill_labels(appended_movements(s.published_movements, ChangeSets.of(s)))
 
-
-__all__ = ["F"]
