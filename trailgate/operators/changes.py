@@ -78,11 +78,16 @@ def distinct_movements(movements: DataFrame) -> DataFrame:
 def ledger_with_source(
     ledger: DataFrame, source: DataFrame, key: list[str], columns: list[str]
 ) -> DataFrame:
-    """Every ledger key with the named source columns; ``present`` is false when it has no row."""
+    """Every ledger key with the named source columns; ``present`` is false when it has no row.
+
+    The source may hold exact copies of a row. They are removed after the join: its output is
+    already clustered on the key, so the de-duplication needs no shuffle of its own, and the
+    source is shuffled once instead of twice.
+    """
     src = source.select(*key, *[c for c in columns if c not in key]).withColumn(
         "present", F.lit(True)
     )
-    joined = ledger.select(*key).join(src, key, "left")
+    joined = ledger.select(*key).join(src, key, "left").distinct()
     return joined.withColumn("present", F.coalesce(F.col("present"), F.lit(False)))
 
 
@@ -146,7 +151,7 @@ def locations_to_remove(ledger: DataFrame, locations: DataFrame, index: FenceInd
 
     Opt-in is not checked. A fix without a position under a shape stays. Column: fix_id.
     """
-    src = distinct_fixes(locations.select("fix_id", "project_id", "status", "geom"))
+    src = locations.select("fix_id", "project_id", "status", "geom")
     both = ledger_with_source(ledger, src, FIX_KEY, ["project_id", "status", "geom"])
     fenced = with_fix_inside(both, index)
     gone = ~F.col("present")
@@ -195,7 +200,7 @@ def movements_to_remove(ledger: DataFrame, movements: DataFrame, index: FenceInd
 
     Opt-in, distance and fix status are not checked. Columns: the movement key.
     """
-    src = distinct_movements(movements.select(*MOVEMENT_KEY, "geom"))
+    src = movements.select(*MOVEMENT_KEY, "geom")
     both = ledger_with_source(ledger, src, MOVEMENT_KEY, ["geom"])
     fenced = with_movement_inside(both, index)
     gone = ~F.col("present")
