@@ -101,6 +101,17 @@ def movement_inside(movements: DataFrame, index: FenceIndex) -> DataFrame:
     )
 
 
+def tracked_fix_inside(locations: DataFrame, index: FenceIndex, ledger: DataFrame) -> DataFrame:
+    """As :func:`fix_inside`, with ``_tracked`` set for fix ids in the ledger.
+
+    The ledger is joined to the raw fixes and copies are removed afterwards, on the join's
+    output, which is already clustered by fix_id: the fixes are shuffled once, not twice.
+    """
+    marks = ledger.select("fix_id").withColumn("_tracked", F.lit(True))
+    cols = locations.select("fix_id", "project_id", "animal_id", "status", "geom")
+    return C.with_fix_inside(cols.join(marks, "fix_id", "left").distinct(), index)
+
+
 def outside_fix_counts_by_status(locations: DataFrame, index: FenceIndex) -> DataFrame:
     """Distinct fixes outside their project's shape, per project and status (NULL is a group)."""
     out = fix_inside(locations, index).where(F.col("inside") == F.lit(False))
@@ -149,9 +160,7 @@ def reconcile_counts(
     degenerate - outside_movements; gaps are tracked minus expected. Ledger fix ids without a
     source fix are counted under a NULL project.
     """
-    fx = fix_inside(locations, index)
-    tracked_ids = location_ledger.select("fix_id").withColumn("_tracked", F.lit(True))
-    fx = fx.join(tracked_ids, "fix_id", "left")
+    fx = tracked_fix_inside(locations, index, location_ledger)
     fix_counts = fx.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count_if(F.col("status").isNotNull()).alias("hidden"),
@@ -219,8 +228,7 @@ def withholding_breakdown(
     The first reason that applies wins: tracked, not_opted_in, hidden, outside,
     unknown_position (no position under a shape), to_add.
     """
-    fx = fix_inside(locations, index)
-    fx = fx.join(ledger.select("fix_id").withColumn("_tracked", F.lit(True)), "fix_id", "left")
+    fx = tracked_fix_inside(locations, index, ledger)
     opted = projects.select("project_id").distinct().withColumn("_opted", F.lit(True))
     fx = fx.join(opted, "project_id", "left")
     reason = (
@@ -333,10 +341,11 @@ def published_policy_violations(
     published_locations: DataFrame, locations: DataFrame, index: FenceIndex
 ) -> DataFrame:
     """Published fix rows the current sources forbid: gone, hidden, or outside (source point)."""
-    src = C.distinct_fixes(locations.select("fix_id", "project_id", "status", "geom")).withColumn(
+    src = locations.select("fix_id", "project_id", "status", "geom").withColumn(
         "_present", F.lit(True)
     )
-    joined = published_locations.select("row_id", "fix_id").join(src, "fix_id", "left")
+    # Copies of a source fix are removed after the join (published rows differ by row_id).
+    joined = published_locations.select("row_id", "fix_id").join(src, "fix_id", "left").distinct()
     fenced = C.with_fix_inside(joined, index)
     reason = (
         F.when(F.col("_present").isNull(), F.lit("gone"))
