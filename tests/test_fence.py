@@ -124,3 +124,25 @@ def test_long_ring_uses_bands(spark):
     )
     got = {r["i"]: r["inside"] for r in with_segment_inside(segs, index).collect()}
     assert got == {0: True, 1: False, 2: True}
+
+
+def test_shuffle_join_when_index_is_too_large(spark, monkeypatch):
+    import trailgate.operators.fence as fence
+
+    monkeypatch.setattr(fence, "BROADCAST_EDGE_ENTRIES", 0)
+    b = spark.createDataFrame([("A", SHAPE_U), ("N", None)], schemas.BOUNDARIES)
+    index = build_fence_index(b)
+    assert not index.broadcast
+    rows = [("A", i, segment(*xy)) for i, (xy, _) in enumerate(SEGMENT_CASES)]
+    df = spark.createDataFrame(rows, "project_id string, i int, geom array<struct<lon:double,lat:double>>")
+    got = {r["i"]: r["inside"] for r in with_segment_inside(df, index).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(SEGMENT_CASES)}
+    pts = spark.createDataFrame(
+        [("A", i, point(*xy)) for i, (xy, _) in enumerate(POINT_CASES)],
+        "project_id string, i int, geom struct<lon:double,lat:double>",
+    )
+    got = {
+        r["i"]: r["inside"]
+        for r in with_point_inside(pts, index, F.col("geom.lon"), F.col("geom.lat")).collect()
+    }
+    assert got == {i: want for i, (_, want) in enumerate(POINT_CASES)}
