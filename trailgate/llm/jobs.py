@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+from collections.abc import Iterator
 
-from trailgate.llm import exact_dedup, simhash
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trailgate.llm import decontaminate, exact_dedup, simhash, token_files
+from trailgate.llm.token_ids import WordTokenizer
 from trailgate.session import work_dir
 
 SIMHASH_SHINGLE = 3
 SIMHASH_MAX_BITS = 3
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+BENCHMARK_WINDOW = 10
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +35,41 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, root, "documents"), SIMHASH_SHINGLE, SIMHASH_MAX_BITS)
+
+
+def tokenized_corpus(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as Huffman-coded token ids and check it in: where each document starts, its
+    length and the checksum of its ids, all from the files as read back."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    path = work_dir(spark, "token-files")
+    token_files.write(_table(spark, root, "documents"), path, WordTokenizer.from_file(f"{folder}/{TOKENIZER}"), END_ID)
+
+    @F.arrow_udf("long")
+    def crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([zlib.crc32(x.as_buffer()) for x in batch], pa.int64())
+
+    read = token_files.read(spark, path).select("file", "block", "place", "doc_id", "n_tokens", crc32("ids").alias("ids_crc32"))
+    in_block = Window.partitionBy("file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("n_tokens").over(in_block), F.lit(0))
+    return (
+        read.withColumn("earlier", earlier)
+        .join(token_files.block_starts(spark, path), ["file", "block"])
+        .select("doc_id", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids_crc32")
+    )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items."""
+    found = decontaminate.find_benchmark_passages(
+        _table(spark, root, "documents"), _table(spark, root, "benchmark"), BENCHMARK_WINDOW
+    )
+    n_hit = decontaminate.hit_words(F.col("spans"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )

@@ -15,5 +15,5 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to a fresh folder below the checkpoint folder and return it as a scan."""
     spark = frame.sparkSession
     path = work_dir(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
