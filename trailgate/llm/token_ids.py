@@ -6,11 +6,24 @@ need no copy of the file.
 
 from __future__ import annotations
 
+from array import array
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 
-_MOST_WORDS = 1_500_000
+_MOST_WORDS = 1_000_000
+
+
+class _ByteLevel(dict):
+    """The byte-level spelling of each character, as the tokenizer's model expects it."""
+
+    def __missing__(self, character: str) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        ((spelled, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(character)
+        self[character] = spelled
+        return spelled
 
 
 class _WordIds(dict):
@@ -21,11 +34,24 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model = self.tokenizer.model
+        self.spelled = _ByteLevel()
+        self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
+
+    def _ids(self, word: bytes) -> list[int]:
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and is_normalized("NFC", text):
+            lower = "".join(map(str.lower, text))
+            if lower.isalpha():
+                return [t.id for t in self.model.tokenize("".join(map(self.spelled.__getitem__, lower)))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = encoded = np.array(ids, self.dtype).tobytes()
+        if word[-1:] in (b",", b".") and word[:-1].decode("utf-8", "replace").isalpha():
+            encoded = self[word[:-1]] + self[word[-1:]]
+        else:
+            encoded = array(self.dtype.char, self._ids(word)).tobytes()
+        self[word] = encoded
         return encoded
 
 
@@ -34,11 +60,12 @@ _tables: dict[str, _WordIds] = {}
 
 
 class WordTokenizer:
-    """Ids of whole texts, for tokenizers that treat words between white space independently.
+    """Ids of whole texts, for byte-level tokenizers that ignore case, drop white space and never merge
+    across it or across the border of letters and punctuation.
 
-    Each distinct word is tokenized once and then looked up, which gives the same ids as tokenizing
-    the whole text when the tokenizer drops white space and never merges across it. The table of
-    known words starts afresh when it reaches a fixed size.
+    For these, each distinct word is tokenized once and then looked up, with the same ids as for the
+    whole text. Words of letters alone go straight to the tokenizer's model; others take its full path.
+    The table of known words starts afresh when it reaches a fixed size.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +83,7 @@ class WordTokenizer:
 
     @property
     def dtype(self) -> np.dtype:
-        """Little-endian unsigned type of the ids in encoded texts."""
+        """Unsigned type of the ids in encoded texts."""
         return self._table.dtype
 
     def encode(self, text: bytes | None) -> bytes:
