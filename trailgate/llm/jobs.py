@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailgate.llm import decontaminate, exact_dedup, simhash, token_files
+from trailgate.llm import decontaminate, exact_dedup, language_model, simhash, token_files
 from trailgate.llm.token_ids import WordTokenizer
 from trailgate.session import work_dir
 
@@ -19,6 +19,7 @@ SIMHASH_MAX_BITS = 3
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 BENCHMARK_WINDOW = 10
+MODEL_ORDER = 2
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +74,18 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    learn = "crc32(cast(doc_id AS string)) % 10 <> 0"
+    scored = language_model.score_texts(_table(spark, root, "documents"), learn, MODEL_ORDER)
+    return scored.select(
+        "doc_id",
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
