@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailgate.llm import decontaminate, exact_dedup, language_model, simhash, token_files
+from trailgate.llm import decontaminate, exact_dedup, language_model, quality, simhash, token_files
 from trailgate.llm.token_ids import WordTokenizer
 from trailgate.session import work_dir
 
@@ -20,6 +20,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 BENCHMARK_WINDOW = 10
 MODEL_ORDER = 2
+LEAST_QUALITY = 0.7
+HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +91,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by a model of three quarters of the labels."""
+    docs = _table(spark, root, "documents")
+    model = quality.fit(docs, _table(spark, root, "labels"), "quality", f"NOT {HELD_OUT}")
+    score = quality.quality_score(F.col("text"), model)
+    return docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= LEAST_QUALITY).cast("int")
+    )

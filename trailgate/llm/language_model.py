@@ -33,7 +33,7 @@ from trailgate.llm.text import tokens
 
 BLOCK_TOKENS = 1 << 19
 BUCKET_TOKENS = 1 << 20
-PRIOR = 100.0
+PRIOR = 200.0
 END = b""
 
 BLOCK = "block long, doc_ids array<long>, learn array<boolean>, sizes array<int>, words binary, hashes binary"
