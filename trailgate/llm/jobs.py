@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailgate.llm import decontaminate, exact_dedup, language_model, quality, simhash, token_files
+from trailgate.llm import decontaminate, exact_dedup, language_model, line_dedup, packing, perspectives, quality, simhash, token_files, url_filter
+from trailgate.llm.text import tokens
 from trailgate.llm.token_ids import WordTokenizer
+from trailgate.llm.url_filter import Rule
 from trailgate.session import work_dir
 
 SIMHASH_SHINGLE = 3
@@ -21,6 +23,14 @@ END_ID = 1
 BENCHMARK_WINDOW = 10
 MODEL_ORDER = 2
 LEAST_QUALITY = 0.7
+SEQUENCE_TOKENS = 2048
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
@@ -101,3 +111,36 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= LEAST_QUALITY).cast("int")
     )
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack whole documents, measured in words and an end token, into sequences of fixed length."""
+
+    @F.arrow_udf("long")
+    def length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([len(tokens(x.as_py())) + 1 for x in batch], pa.int64())
+
+    copies = exact_dedup.text_digest(F.col("text"))
+    measured = docs.select("doc_id", "source", copies.alias("cluster"), length(F.col("text").cast("binary")).alias("n_tokens"))
+    return packing.pack(measured, SEQUENCE_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document, or piece of a long one, lies in the training sequences."""
+    return pack_documents(_table(spark, root, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as a training example of each of its participants."""
+    return perspectives.render_perspectives(_table(spark, root, "conversations"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, by the url rules and what they imply for similar urls."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier one, or an earlier place, already has."""
+    return line_dedup.remove_repeated_lines(_table(spark, root, "documents"))
