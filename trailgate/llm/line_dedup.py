@@ -26,6 +26,7 @@ from trailgate.llm.storage import SMALL_ROWS, broadcast_if_small, materialise
 MAX_EDITS = 2
 LEAST_EXACT = 10
 LEAST_NEAR = 40
+ENDS = 48
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -59,40 +60,53 @@ def probe_keys(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def _reached(a: Column, b: Column, edits: int) -> Column:
+    """Bit d says that ``a`` and the first length(a) + edits - d characters of ``b`` are within ``edits`` edits.
+
+    The state has such an integer for each number of edits up to the limit; all of ``a`` is read.
+    """
+    band = 2 * edits + 1
+    padded = F.concat(F.array_repeat(F.lit(""), edits), F.split(b, ""), F.array_repeat(F.lit(""), band))
+
+    def equal_letters(texts: Column) -> Column:
+        """For each letter of ``a``, the diagonals of the band on which ``b`` has the same."""
+
+        def compare(letter: Column, at: Column) -> Column:
+            near = F.slice(texts["b"], at + 1, band)
+            return F.aggregate(near, F.lit(0), lambda bits, other: bits * 2 + (other == letter).cast("int"))
+
+        return F.transform(texts["a"], compare)
+
+    def step(state: Column, equal: Column) -> Column:
+        rows = [state["e0"].bitwiseAND(equal)]
+        for e in range(1, edits + 1):
+            before = state[f"e{e - 1}"]
+            # A replaced letter stays on its diagonal; one only in a moves to the next lower, only in b to the next higher.
+            changed = before.bitwiseOR(F.shiftleft(before, 1)).bitwiseOR(F.shiftright(rows[-1], 1))
+            rows.append(state[f"e{e}"].bitwiseAND(equal).bitwiseOR(changed).bitwiseAND(F.lit((1 << band) - 1)))
+        return F.struct(*(row.alias(f"e{e}") for e, row in enumerate(rows)))
+
+    # The lowest diagonal is the highest bit, as equal letters are read in that order.
+    opened = [F.lit(sum(1 << (edits - j) for j in range(e + 1))).alias(f"e{e}") for e in range(edits + 1)]
+    # Both texts are split once, as elements of an array, and not again for every letter.
+    texts = F.array(F.struct(F.split(a, "").alias("a"), padded.alias("b")))
+    equal = F.flatten(F.transform(texts, equal_letters))
+    return F.aggregate(equal, F.struct(*opened), step, lambda s: s[f"e{edits}"])
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two texts is at most ``edits``.
 
-    Bit d of the state for e edits says that the characters of ``a`` read so far and the same number plus
-    d - edits characters of ``b`` are at most e edits apart.
+    Both ends are tried first: if no diagonal is left after the first letters, forwards or backwards, the
+    distance is larger.
     """
-    band = 2 * edits + 1
-    full = (1 << band) - 1
-    letters = F.split(b, "")
-    pad = F.array_repeat(F.lit(""), edits)
-    padded = F.concat(pad, letters, F.array_repeat(F.lit(""), edits + 1))
-
-    def step(state: Column, letter: Column) -> Column:
-        at = state["at"]
-        equal = F.lit(0)
-        for d in range(band):
-            equal = equal.bitwiseOR(F.when(F.try_element_at(state["text"], at + d) == letter, 1 << d).otherwise(0))
-        rows, below = [], None
-        for e in range(edits + 1):
-            old = state[f"e{e}"]
-            new = old.bitwiseAND(equal)
-            if e:
-                before = state[f"e{e - 1}"]
-                # A replaced letter stays on its diagonal, a letter only in a moves one down, only in b one up.
-                new = new.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(below, 1))
-            below = new.bitwiseAND(F.lit(full))
-            rows.append(below.alias(f"e{e}"))
-        return F.struct((at + 1).alias("at"), state["text"].alias("text"), *rows)
-
-    opened = [F.lit(((1 << (e + 1)) - 1) << edits & full).alias(f"e{e}") for e in range(edits + 1)]
-    start = F.struct(F.lit(1).alias("at"), padded.alias("text"), *opened)
-    last = F.length(b) - F.length(a) + edits
-    reached = F.aggregate(F.split(a, ""), start, step, lambda s: s[f"e{edits}"])
-    return F.when(F.abs(last - edits) > edits, False).otherwise(F.getbit(reached, last) == 1)
+    ends = [
+        _reached(F.substring(x, 1, ENDS), F.substring(y, 1, ENDS + edits), edits) != 0
+        for x, y in ((a, b), (F.reverse(a), F.reverse(b)))
+    ]
+    diagonal = F.length(a) - F.length(b) + edits
+    whole = F.getbit(_reached(a, b, edits), diagonal) == 1
+    return F.when(F.abs(diagonal - edits) > edits, False).when(~ends[0], False).when(~ends[1], False).otherwise(whole)
 
 
 def _lines(docs: DataFrame, *columns: str) -> DataFrame:
@@ -112,6 +126,8 @@ def near_equal_lines(docs: DataFrame, edits: int) -> DataFrame:
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"
     )
+    # The pairs are few bytes but much work, so they are spread over all tasks.
+    both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
 
 
