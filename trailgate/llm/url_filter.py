@@ -88,6 +88,8 @@ def branches(shapes: DataFrame) -> DataFrame:
             .withColumn("branch", F.concat_ws("/", "branch", "merged"))
             .drop("h", "b", "s", "merged", "segment")
         )
+        # Each level reads the one above several times, so its plan must not contain that one's.
+        tree = materialise(tree, "url-tree")
     return tree
 
 
@@ -109,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     shapes = judged.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count("ruled").alias("judged"), F.count_if(F.col("ruled") == "block").alias("blocked")
     )
-    tree = materialise(branches(materialise(shapes, "url-shapes")), "url-tree")
+    tree = branches(materialise(shapes, "url-shapes"))
     unjudged = F.sum("urls") - F.sum("judged") + SMOOTHING
     purity = (F.sum("blocked") + unjudged / 2) / (F.sum("judged") + unjudged)
     pooled = tree.groupBy("host", "branch").agg(purity.alias("purity"))
