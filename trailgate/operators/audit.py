@@ -126,9 +126,7 @@ def degenerate_movement_counts(movements: DataFrame) -> DataFrame:
 
 def outside_movement_counts(movements: DataFrame, index: FenceIndex) -> DataFrame:
     """Distinct positive-distance movements not wholly inside their project's shape."""
-    out = movement_inside(C.nondegenerate(movements), index).where(
-        F.col("inside") == F.lit(False)
-    )
+    out = C.keep_after(movement_inside(C.nondegenerate(movements), index), ~F.col("inside"))
     return out.groupBy("project_id").agg(F.count(F.lit(1)).alias("outside"))
 
 

@@ -18,7 +18,7 @@ a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgate.operators.fence import FenceIndex, with_point_inside, with_segment_inside
@@ -143,7 +143,7 @@ def locations_to_add(
     # containment runs after them, on untracked fixes only.
     fresh = distinct_fixes(untracked(cand, ledger, FIX_KEY))
     fenced = with_fix_inside(fresh, index)
-    return _fix_columns(fenced.where(~F.col("restricted") | F.col("inside")))
+    return _fix_columns(keep_after(fenced, ~F.col("restricted") | F.col("inside")))
 
 
 def locations_to_remove(ledger: DataFrame, locations: DataFrame, index: FenceIndex) -> DataFrame:
@@ -177,6 +177,15 @@ def unpublished_locations(locations: DataFrame, ledger: DataFrame, projects: Dat
     )
 
 
+def keep_after(computed: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, tested on columns as computed.
+
+    A plain filter is moved below the steps that compute its columns, with a copy of their expressions
+    for every mention; an exploded one-element array stays where it is.
+    """
+    return computed.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
 def movements_to_add(
     movements: DataFrame,
     index: FenceIndex,
@@ -192,7 +201,7 @@ def movements_to_add(
     cand = with_boundary_row(opted_in(nondegenerate(movements), projects), boundaries)
     fresh = distinct_movements(untracked(cand, ledger, MOVEMENT_KEY))
     fenced = with_movement_inside(fresh, index)
-    return _movement_columns(fenced.where(~F.col("restricted") | F.col("inside")))
+    return _movement_columns(keep_after(fenced, ~F.col("restricted") | F.col("inside")))
 
 
 def movements_to_remove(ledger: DataFrame, movements: DataFrame, index: FenceIndex) -> DataFrame:
@@ -205,7 +214,7 @@ def movements_to_remove(ledger: DataFrame, movements: DataFrame, index: FenceInd
     fenced = with_movement_inside(both, index)
     gone = ~F.col("present")
     outside = F.col("restricted") & (F.col("inside") == F.lit(False))
-    return fenced.where(gone | F.coalesce(outside, F.lit(False))).select(*MOVEMENT_KEY)
+    return keep_after(fenced, gone | F.coalesce(outside, F.lit(False))).select(*MOVEMENT_KEY)
 
 
 def orphan_keys(ledger: DataFrame, source: DataFrame, key: list[str]) -> DataFrame:

@@ -103,11 +103,12 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
     """One row per ring edge of every non-null shape: project_id, part key p, x1, y1, x2, y2.
 
     Rings that are not closed are closed implicitly. Parts of different rows of one project get
-    different keys, so that overlapping parts are treated as a union and not by parity.
+    different keys, so that overlapping parts are treated as a union and not by parity. A repeated
+    row counts once.
     """
     shaped = boundaries.where(F.col("shape").isNotNull()).select(
         "project_id", "shape", F.xxhash64("shape").alias("shape_hash")
-    )
+    ).dropDuplicates(["project_id", "shape_hash"])
     parts = shaped.select(
         "project_id", "shape_hash", F.posexplode("shape").alias("part_no", "part")
     )
@@ -438,8 +439,8 @@ def _segment_stage_columns() -> list[dict[str, Column]]:
 # Table-level operators.
 
 
-# Inputs the optimizer estimates below this many bytes per core are spread over all cores.
-SPREAD_BYTES_PER_CORE = 32 << 20
+# Inputs the optimizer estimates below this many bytes are spread over all cores.
+SPREAD_BYTES = 256 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -447,15 +448,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small input (one file, one row group, or a few coalesced shuffle partitions) would run the
     geometry on one or two cores; it is redistributed round-robin, which costs little at that
-    size. Inputs estimated larger than SPREAD_BYTES_PER_CORE per core already come in many
-    partitions and are left alone. The estimate comes from the optimizer, without running
-    anything.
+    size. Larger inputs keep their partitions, whatever the size of the cluster. The estimate comes
+    from the optimizer, without running anything.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) < cores * SPREAD_BYTES_PER_CORE:
+    if int(str(estimate)) < SPREAD_BYTES:
         return df.repartition(cores)
     return df
 

@@ -66,38 +66,55 @@ def movement_wkt(movements: DataFrame) -> DataFrame:
     )
 
 
-# Statements that only read. Anything else (DDL, DML, settings, caching) is refused before it
-# reaches Spark, which would run commands eagerly.
+# A statement that starts like this can only write through one of the clauses below.
 _READ_START = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
-_WRITE_WORDS = re.compile(
-    r"\b(INSERT|UPDATE|DELETE|MERGE|CREATE|DROP|ALTER|TRUNCATE|OVERWRITE|REPLACE|CACHE|UNCACHE|"
-    r"REFRESH|MSCK|LOAD|GRANT|REVOKE|SET|RESET|USE|ADD|CALL|EXECUTE|DECLARE)\b",
-    re.IGNORECASE,
-)
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
+_WRITES = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|UPDATE\s|DELETE\s+FROM|MERGE\s+INTO)", re.IGNORECASE)
+# Functions that run arbitrary methods of the Java classes on the cluster.
+_CALLS_JAVA = re.compile(r"\b(try_reflect|reflect|java_method)\b", re.IGNORECASE)
+_TEXT = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"")
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 
 
-class NotReadOnly(ValueError):
-    """The statement could change data or settings."""
+class NotAllowed(ValueError):
+    """The statement does more than read the published tables."""
 
 
 def check_read_only(sql: str) -> None:
-    """Raise NotReadOnly unless ``sql`` is a single query statement."""
-    bare = _QUOTED.sub("''", _COMMENTS.sub(" ", sql)).strip().rstrip(";")
-    if ";" in bare or not _READ_START.match(bare) or _WRITE_WORDS.search(bare):
-        raise NotReadOnly("only single read-only queries are allowed")
+    """Raise NotAllowed unless ``sql`` is a single query that calls no Java methods."""
+    bare = _COMMENTS.sub(" ", _TEXT.sub("''", sql)).strip().rstrip(";")
+    if ";" in bare or not _READ_START.match(bare) or _WRITES.search(bare) or _CALLS_JAVA.search(bare):
+        raise NotAllowed("only single read-only queries are allowed")
+
+
+def _stored_sources(df: DataFrame) -> set[str]:
+    """The stored tables and files that a query reads, in subqueries too."""
+    plan = df._jdf.queryExecution().analyzed()
+    found, plans = set(), [plan]
+    nested = plan.subqueriesAll()
+    plans += [nested.apply(i) for i in range(nested.size())]
+    for each in plans:
+        leaves = each.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                found.add(leaf.relation().location().rootPaths().toString())
+            elif leaf.nodeName() not in ("LocalRelation", "OneRowRelation", "Range", "CTERelationRef"):
+                found.add(leaf.toString())
+    return found
 
 
 def query_published(
     spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None
 ) -> DataFrame:
-    """Run a read-only query of map users over the published tables.
+    """Run a read-only query of map users over the published tables and nothing else.
 
     ``tables`` maps view names to DataFrames; values from users are passed as named parameters
-    (``:name`` in the text), never pasted into it.
+    (``:name`` in the text), never pasted into it. A query that reads any other table, or a file by
+    its path, is refused before it runs.
     """
     check_read_only(sql)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    result = spark.sql(sql, args=args or {})
+    if _stored_sources(result) - set().union(*map(_stored_sources, tables.values())):
+        raise NotAllowed("only the published tables can be read")
+    return result

@@ -185,10 +185,9 @@ def track_movements(ledger: DataFrame, additions: DataFrame) -> DataFrame:
 
 
 def untrack_movements(ledger: DataFrame, keys: DataFrame) -> DataFrame:
-    """Forget the movement keys in ``keys``."""
-    return ledger.join(keys.select(*MOVEMENT_KEY), MOVEMENT_KEY, "left_anti").select(
-        *MOVEMENT_LEDGER.fieldNames()
-    )
+    """Forget the movement keys in ``keys``; a key the ledger repeats is kept once."""
+    kept = ledger.join(keys.select(*MOVEMENT_KEY), MOVEMENT_KEY, "left_anti")
+    return kept.select(*MOVEMENT_LEDGER.fieldNames()).distinct()
 
 
 def backfill_labels(published_movements: DataFrame) -> DataFrame:

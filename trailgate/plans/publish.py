@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailgate.operators import tables as T
 from trailgate.plans.snapshot import Snapshot
-from trailgate.schemas import FIX_KEY, MOVEMENT_KEY, PUBLISHED_LOCATIONS, PUBLISHED_MOVEMENTS
+from trailgate.schemas import (
+    FIX_KEY,
+    LOCATION_LEDGER,
+    MOVEMENT_KEY,
+    MOVEMENT_LEDGER,
+    PUBLISHED_LOCATIONS,
+    PUBLISHED_MOVEMENTS,
+)
+from trailgate.session import written
 
 
 @dataclass
@@ -89,25 +97,25 @@ def next_movement_ledger_of(s: Snapshot, c: ChangeSets) -> DataFrame:
 def next_published_locations(spark: SparkSession, root: str) -> DataFrame:
     """The published fixes table as it stands after one incremental run."""
     s = Snapshot(spark, root)
-    return next_published_locations_of(s, ChangeSets.of(s))
+    return written(next_published_locations_of(s, ChangeSets.of(s)), "published_locations")
 
 
 def next_published_movements(spark: SparkSession, root: str) -> DataFrame:
     """The published movements after one run, with missing labels filled."""
     s = Snapshot(spark, root)
-    return next_published_movements_of(s, ChangeSets.of(s))
+    return written(next_published_movements_of(s, ChangeSets.of(s)), "published_movements")
 
 
 def next_location_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger of published fix ids after one run."""
     s = Snapshot(spark, root)
-    return next_location_ledger_of(s, ChangeSets.of(s))
+    return written(next_location_ledger_of(s, ChangeSets.of(s)), "location_ledger")
 
 
 def next_movement_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger of published movement keys after one run."""
     s = Snapshot(spark, root)
-    return next_movement_ledger_of(s, ChangeSets.of(s))
+    return written(next_movement_ledger_of(s, ChangeSets.of(s)), "movement_ledger")
 
 
 def constraint_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +126,7 @@ def constraint_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_movement_labels(spark: SparkSession, root: str) -> DataFrame:
     """published_movements with its missing labels filled."""
-    return T.backfill_labels(Snapshot(spark, root).published_movements)
+    return written(T.backfill_labels(Snapshot(spark, root).published_movements), "published_movements")
 
 
 def movement_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -139,11 +147,16 @@ def _no_state(spark: SparkSession, root: str) -> Snapshot:
 def rebuild_published_locations(spark: SparkSession, root: str) -> DataFrame:
     """Published fixes built from scratch, as a first run with empty state would."""
     s = _no_state(spark, root)
-    return appended_locations(s.published_locations, ChangeSets.of(s))
+    table = written(appended_locations(s.published_locations, ChangeSets.of(s)), "published_locations")
+    written(table.select(*LOCATION_LEDGER.fieldNames()), "location_ledger")
+    return table
 
 
 def rebuild_published_movements(spark: SparkSession, root: str) -> DataFrame:
     """Published movements built from scratch, labels filled."""
     s = _no_state(spark, root)
-    return T.backfill_labels(appended_movements(s.published_movements, ChangeSets.of(s)))
+    rows = T.backfill_labels(appended_movements(s.published_movements, ChangeSets.of(s)))
+    table = written(rows, "published_movements")
+    written(table.select(*MOVEMENT_LEDGER.fieldNames()), "movement_ledger")
+    return table
 

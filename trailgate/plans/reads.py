@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailgate.operators import reads as R
 from trailgate.plans.snapshot import Snapshot
+from trailgate.session import work_dir
 
 
 def first_published_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +31,9 @@ def earliest_movements_geojson(spark: SparkSession, root: str) -> DataFrame:
 
 def export_locations_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Every published fix as a GeoJSON Feature."""
-    return R.location_features(Snapshot(spark, root).published_locations)
+    features = R.location_features(Snapshot(spark, root).published_locations)
+    R.write_features(features, f"{work_dir(spark, 'export')}/locations.geojsonl")
+    return features
 
 
 def export_movements_wkt(spark: SparkSession, root: str) -> DataFrame:

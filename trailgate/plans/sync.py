@@ -139,7 +139,7 @@ def _write_next_state(snap: Snapshot, c: ChangeSets, folder: str) -> list[tuple]
 
     led_m, lm_before, lm_after = _observe_next(
         "movement_ledger",
-        snap.movement_ledger,
+        snap.movement_ledger.distinct(),
         c.movements_to_remove,
         MOVEMENT_KEY,
         mov_accepted.select(*MOVEMENT_KEY),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trailgate.functions.geometry import in_range
 from trailgate.schemas import FIX_KEY, MOVEMENT_KEY
+from trailgate.session import work_dir
 from trailgate.sources.tables import read_table
 
 
@@ -44,7 +45,9 @@ def _versions(raw: DataFrame, key: list[str], broken: Column, name: str) -> tupl
     columns = raw.columns
     distinct = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     distinct = distinct.withColumn("_broken", broken)
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    # Rows without a key are no versions of each other, and any number of them may come at once.
+    keyless = F.when(_null_key(key), F.xxhash64(*columns))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*key, keyless))
     tagged = distinct.withColumn("_versions", versions).withColumn(
         "reason",
         F.when(F.col("_broken").isNotNull(), F.col("_broken")).when(
@@ -202,14 +205,22 @@ def validate_boundaries(raw: DataFrame) -> IngestedBoundaries:
     return IngestedBoundaries(summary, merged, checked.where(F.col("reason").isNotNull()))
 
 
+def _ingest(spark: SparkSession, found: Ingested, name: str) -> DataFrame:
+    """Write clean rows, quarantined rows with their reason, and the counters; return the clean rows."""
+    folder = work_dir(spark, "ingest")
+    counts = found.write(folder, name)
+    spark.createDataFrame([counts]).write.parquet(f"{folder}/{name}_counts.parquet")
+    return spark.read.schema(found.clean.schema).parquet(f"{folder}/{name}.parquet")
+
+
 def ingest_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Clean fixes of the locations table under ``root``."""
-    return validate_locations(read_table(spark, root, "locations")).clean
+    """Ingest the locations table under ``root`` into a fresh folder; returns the clean fixes."""
+    return _ingest(spark, validate_locations(read_table(spark, root, "locations")), "locations")
 
 
 def ingest_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Clean movements of the movements table under ``root``."""
-    return validate_movements(read_table(spark, root, "movements")).clean
+    """Ingest the movements table under ``root`` into a fresh folder; returns the clean movements."""
+    return _ingest(spark, validate_movements(read_table(spark, root, "movements")), "movements")
 
 
 def ingest_boundaries(spark: SparkSession, root: str) -> DataFrame:
