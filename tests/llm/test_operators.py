@@ -224,6 +224,22 @@ def test_edit_distance_and_segments(spark):
             assert is_met or not is_near or len(a) > len(b)
 
 
+def test_edits_far_apart_in_long_lines(spark):
+    pick = random.Random(7)
+    pairs = []
+    for edits in [0, 1, 2, 2, 3, 3] * 10:
+        line = "".join(pick.choices("abcdé ", k=pick.randint(60, 150)))
+        other = list(line)
+        for _ in range(edits):
+            at = pick.randrange(len(other))
+            other[at : at + pick.randint(0, 1)] = pick.choice(["", "x", "a"])
+        pairs.append((line, "".join(other)))
+    near = line_dedup.within_edits(F.col("a"), F.col("b"), 2)
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", near).collect()
+    assert {is_near for _, _, is_near in rows} == {True, False}
+    assert all(is_near == (_edits(a, b) <= 2) for a, b, is_near in rows)
+
+
 def test_repeated_lines_are_cut(spark):
     line = "a line that is long enough to be compared by its edits"
     rows = [(1, f"{line}\nfirst text here"), (2, f"own text of two\n{line[:-1]}\nok"), (3, line + "\n" + line), (4, None), (5, "ok\nok"), (5, "ok\nok")]

@@ -26,7 +26,8 @@ from trailgate.llm.storage import SMALL_ROWS, broadcast_if_small, materialise
 MAX_EDITS = 2
 LEAST_EXACT = 10
 LEAST_NEAR = 40
-ENDS = 48
+ENDS = 16
+_LONGEST = 2**31 - 1
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -94,19 +95,43 @@ def _reached(a: Column, b: Column, edits: int) -> Column:
     return F.aggregate(equal, F.struct(*opened), step, lambda s: s[f"e{edits}"])
 
 
+def _past_common_start(texts: Column) -> Column:
+    """Both texts ``a`` and ``b`` without the start they share, and reversed.
+
+    Ever smaller powers of two are cut off where both texts agree, which takes few steps at any length.
+    """
+
+    def cut(rest: Column, size: Column) -> Column:
+        same = F.substring(rest["a"], 1, size) == F.substring(rest["b"], 1, size)
+        shorter = F.struct(*(F.substring(rest[x], size + 1, F.lit(_LONGEST)).alias(x) for x in "ab"))
+        return F.when((size <= F.octet_length(rest["a"])) & same, shorter).otherwise(rest)
+
+    sizes = F.array(*(F.lit(1 << n) for n in range(30, -1, -1)))
+    return F.aggregate(sizes, texts, cut, lambda rest: F.struct(*(F.reverse(rest[x]).alias(x) for x in "ab")))
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two texts is at most ``edits``.
 
-    Both ends are tried first: if no diagonal is left after the first letters, forwards or backwards, the
-    distance is larger.
+    What both share at their ends is cut off, which leaves the distance as it is. The rest then begins and ends
+    with a difference, so most texts further apart have no diagonal left after a few letters from either end.
     """
-    ends = [
-        _reached(F.substring(x, 1, ENDS), F.substring(y, 1, ENDS + edits), edits) != 0
-        for x, y in ((a, b), (F.reverse(a), F.reverse(b)))
-    ]
-    diagonal = F.length(a) - F.length(b) + edits
-    whole = F.getbit(_reached(a, b, edits), diagonal) == 1
-    return F.when(F.abs(diagonal - edits) > edits, False).when(~ends[0], False).when(~ends[1], False).otherwise(whole)
+
+    def near(rest: Column) -> Column:
+        a, b = rest["a"], rest["b"]
+        starts, stops = (
+            _reached(F.substring(x, 1, ENDS), F.substring(y, 1, ENDS + edits), edits) != 0
+            for x, y in ((a, b), (F.reverse(a), F.reverse(b)))
+        )
+        diagonal = F.length(a) - F.length(b) + edits
+        whole = F.getbit(_reached(a, b, edits), diagonal) == 1
+        too_long = F.abs(diagonal - edits) > edits
+        # With nothing left of a, the distance is the length of b.
+        return F.when(too_long, False).when(a == "", True).when(~starts, False).when(~stops, False).otherwise(whole)
+
+    # The rest is an element of an array, so that it is computed once.
+    texts = F.struct(a.alias("a"), b.alias("b"))
+    return F.exists(F.array(_past_common_start(_past_common_start(texts))), near)
 
 
 def _lines(docs: DataFrame, *columns: str) -> DataFrame:
