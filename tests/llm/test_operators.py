@@ -240,6 +240,24 @@ def test_edits_far_apart_in_long_lines(spark):
     assert all(is_near == (_edits(a, b) <= 2) for a, b, is_near in rows)
 
 
+def test_no_near_pair_is_lost_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 2)
+    pick = random.Random(8)
+    base = "".join(pick.choices("abcdé ", k=90))
+    lines = [base]
+    for edits in [1, 1, 2, 2, 3, 6] * 12:
+        other = list(pick.choice(lines))
+        for _ in range(edits):
+            at = pick.randrange(len(other))
+            other[at : at + pick.randint(0, 1)] = pick.choice(["", "x", "a"])
+        lines.append("".join(other))
+    lines = sorted(set(lines))
+    frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    found = {tuple(row) for row in line_dedup.candidate_lines(frame, 2).collect()}
+    near = {(a, b) for b in range(len(lines)) for a in range(b) if _edits(lines[a], lines[b]) <= 2}
+    assert len(near) > 30 and near <= found
+
+
 def test_repeated_lines_are_cut(spark):
     line = "a line that is long enough to be compared by its edits"
     rows = [(1, f"{line}\nfirst text here"), (2, f"own text of two\n{line[:-1]}\nok"), (3, line + "\n" + line), (4, None), (5, "ok\nok"), (5, "ok\nok")]

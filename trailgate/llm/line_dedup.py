@@ -7,7 +7,8 @@ and lines of fewer than ``LEAST_NEAR`` only go when they are equal.
 Near-equal lines are found by a segment-partition join. A line is cut into one segment more than the
 edits allowed, so at least one segment of it survives unchanged in any line within that distance. Every
 line is indexed by its segments and its length, and looks up, for each length in reach, the few substrings where
-such a segment can lie. Candidates are verified with a bit-parallel automaton that keeps only the diagonals
+such a segment can lie. Where many lines share a segment, as variants of one text do, they are told apart by
+finer segments, of which all but the edits allowed must agree. Candidates are verified with a bit-parallel automaton that keeps only the diagonals
 within the allowed distance, one small integer for each number of edits.
 
 Equal lines are one entry of the index, however often they occur. Lines are known by the hash of their
@@ -17,6 +18,10 @@ Documents with equal id and text get the same answer, and count as one document.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations, product
+from math import comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,38 +32,48 @@ MAX_EDITS = 2
 LEAST_EXACT = 10
 LEAST_NEAR = 40
 ENDS = 16
+#: Lines under one key from which on they are told apart by finer segments, and how much finer each time.
+CROWD = 16
+FINER = (1, 2, 3)
 _LONGEST = 2**31 - 1
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment of a line of ``length`` characters; later ones are longer."""
-    base = F.floor(length / (edits + 1)).cast("int")
-    longer = (length % (edits + 1)).cast("int")
-    start = base * number + F.greatest(F.lit(0), longer - (edits + 1 - number)) + 1
-    return start, base + (F.lit(number) >= edits + 1 - longer).cast("int")
+def _start(length: Column, number: int, pieces: int) -> Column:
+    """Characters before a segment of a line of ``length`` characters cut into ``pieces``; later ones are longer."""
+    base, longer = F.floor(length / pieces).cast("int"), (length % pieces).cast("int")
+    return base * number + F.greatest(F.lit(0), longer - (pieces - number))
+
 
+def _keys(line: Column, edits: int, pieces: int, shorter: int, moved: bool) -> list[Column]:
+    """Hashes of all but ``edits`` of the segments that a line ``shorter`` by so many characters would have here.
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Hashes under which a line is indexed: its length, and the number and text of each segment."""
-    length = F.length(line)
+    ``moved`` adds the places to which edits can shift them: by at most the number of segments left out before,
+    with what is left out after making up the rest of the difference in length.
+    """
+    length = F.length(line) - shorter
+    starts = [_start(length, number, pieces) for number in range(pieces + 1)]
     keys = []
-    for number in range(edits + 1):
-        start, size = _segment(length, number, edits)
-        keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start, size)))
-    return F.array(*keys)
+    for number, out in enumerate(combinations(range(pieces), edits)):
+        stretches, shifts = [], []
+        for before, (first, end) in enumerate(zip((0, *(x + 1 for x in out)), (*out, pieces))):
+            if first < end:
+                after = edits - before
+                stretches.append((starts[first] + 1, starts[end] - starts[first]))
+                shifts.append(range(max(-before, shorter - after), min(before, shorter + after) + 1) if moved else [0])
+        for shift in product(*shifts):
+            texts = [F.substring(line, start + by if by else start, size) for (start, size), by in zip(stretches, shift)]
+            keys.append(F.xxhash64(length, F.lit(number), *texts))
+    return keys
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, edits: int, pieces: int | None = None) -> Column:
+    """Hashes under which a line is indexed: its length, and which segments are kept with their text."""
+    return F.array(*_keys(line, edits, pieces or edits + 1, 0, moved=False))
+
+
+def probe_keys(line: Column, edits: int, pieces: int | None = None) -> Column:
     """Hashes of the substrings that a line of equal or smaller length within ``edits`` can share."""
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.length(line) - shorter
-        for number in range(edits + 1):
-            start, size = _segment(length, number, edits)
-            # Edits before the segment shift it by at most its number, edits after it by what is left.
-            for shift in range(max(-number, shorter - (edits - number)), min(number, shorter + edits - number) + 1):
-                keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start + shift, size)))
-    return F.array_distinct(F.array(*keys))
+    return F.array(*(key for n in range(edits + 1) for key in _keys(line, edits, pieces or edits + 1, n, moved=True)))
 
 
 def _reached(a: Column, b: Column, edits: int) -> Column:
@@ -138,14 +153,48 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
+def _lines_by_key(lines: DataFrame, edits: int, pieces: int) -> DataFrame:
+    """The lines (id, indexed) under each key that different lines share, one of them as its index entry."""
+    keys = F.concat(segment_keys(F.col("line"), edits, pieces), probe_keys(F.col("line"), edits, pieces))
+    # Computed ahead of the explode, so that lengths and places are worked out once for all keys of a line.
+    every = lines.select("id", keys.alias("keys")).select("id", F.posexplode_outer("keys").alias("at", "key"))
+    every = every.select("key", "id", (F.col("at") < comb(pieces, edits)).alias("indexed"))
+    # Most keys belong to one line; they end here, in an aggregation of a few bytes a key.
+    ids = every.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("indexed").alias("indexed"))
+    shared = materialise(ids.where("indexed AND least <> most").select("key"), "line-keys")
+    members = every.join(broadcast_if_small(shared), "key").groupBy("key", "id").agg(F.max("indexed").alias("indexed"))
+    return materialise(members, "line-members")
+
+
+def candidate_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (a, b) of ids of ``lines`` (id, line) that hold all those within ``edits`` edits.
+
+    A key that more than ``CROWD`` lines share says little, as variants of one text share most of their segments.
+    Its lines are compared again by finer segments, all but ``edits`` of which have to agree. Any two lines within
+    the limit share a key at every fineness, so they meet under a rare key or at the finest.
+    """
+    found = []
+    for times in FINER:
+        members = _lines_by_key(lines, edits, times * (edits + 1))
+        again = None
+        if times < FINER[-1]:
+            crowded = members.groupBy("key").count().where(F.col("count") > CROWD).select("key")
+            crowded = broadcast_if_small(materialise(crowded, "line-crowds"))
+            again = materialise(members.join(crowded, "key", "left_semi").select("id").distinct(), "line-again")
+            members = members.join(crowded, "key", "left_anti")
+        index = members.where("indexed").select("key", F.col("id").alias("other"))
+        met = members.join(index, "key").where("id <> other")
+        found.append(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+        if again is None or again.isEmpty():
+            break
+        lines = materialise(lines.join(broadcast_if_small(again), "id", "left_semi").distinct(), "line-crowd-texts")
+    return reduce(DataFrame.union, found).distinct()
+
+
 def near_equal_lines(docs: DataFrame, edits: int) -> DataFrame:
     """Pairs (a, b) of hashes of different lines of ``docs`` within ``edits`` edits."""
     lines = _lines(docs).where(F.length("line") >= LEAST_NEAR).select("line", F.xxhash64("line").alias("id"))
-    # Repeated lines collapse in the aggregation, before anything is joined.
-    index = lines.select("id", F.explode(segment_keys(F.col("line"), edits)).alias("key")).distinct()
-    probes = lines.select(F.col("id").alias("other"), F.explode(probe_keys(F.col("line"), edits)).alias("key")).distinct()
-    met = index.join(probes, "key").where("id <> other")
-    pairs = materialise(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
+    pairs = materialise(candidate_lines(lines, edits), "line-pairs")
     wanted = materialise(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
     texts = materialise(lines.join(broadcast_if_small(wanted), "id").distinct(), "line-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
