@@ -44,36 +44,36 @@ def _start(length: Column, number: int, pieces: int) -> Column:
     return base * number + F.greatest(F.lit(0), longer - (pieces - number))
 
 
-def _keys(line: Column, edits: int, pieces: int, shorter: int, moved: bool) -> list[Column]:
+def _keys(line: Column, edits: int, pieces: int, shorter: int) -> tuple[list[Column], list[Column]]:
     """Hashes of all but ``edits`` of the segments that a line ``shorter`` by so many characters would have here.
 
-    ``moved`` adds the places to which edits can shift them: by at most the number of segments left out before,
-    with what is left out after making up the rest of the difference in length.
+    First those of segments in their own places, then those of places to which edits can shift them: by at most the
+    number of segments left out before, with what is left out after making up the rest of the difference in length.
     """
     length = F.length(line) - shorter
     starts = [_start(length, number, pieces) for number in range(pieces + 1)]
-    keys = []
+    still, moved = [], []
     for number, out in enumerate(combinations(range(pieces), edits)):
         stretches, shifts = [], []
         for before, (first, end) in enumerate(zip((0, *(x + 1 for x in out)), (*out, pieces))):
             if first < end:
                 after = edits - before
                 stretches.append((starts[first] + 1, starts[end] - starts[first]))
-                shifts.append(range(max(-before, shorter - after), min(before, shorter + after) + 1) if moved else [0])
+                shifts.append(range(max(-before, shorter - after), min(before, shorter + after) + 1))
         for shift in product(*shifts):
             texts = [F.substring(line, start + by if by else start, size) for (start, size), by in zip(stretches, shift)]
-            keys.append(F.xxhash64(length, F.lit(number), *texts))
-    return keys
+            (moved if any(shift) else still).append(F.xxhash64(length, F.lit(number), *texts))
+    return still, moved
 
 
 def segment_keys(line: Column, edits: int, pieces: int | None = None) -> Column:
     """Hashes under which a line is indexed: its length, and which segments are kept with their text."""
-    return F.array(*_keys(line, edits, pieces or edits + 1, 0, moved=False))
+    return F.array(*_keys(line, edits, pieces or edits + 1, 0)[0])
 
 
 def probe_keys(line: Column, edits: int, pieces: int | None = None) -> Column:
-    """Hashes of the substrings that a line of equal or smaller length within ``edits`` can share."""
-    return F.array(*(key for n in range(edits + 1) for key in _keys(line, edits, pieces or edits + 1, n, moved=True)))
+    """Hashes of what a line of equal or smaller length within ``edits`` can share; the line's own index keys come first."""
+    return F.array(*(key for n in range(edits + 1) for part in _keys(line, edits, pieces or edits + 1, n) for key in part))
 
 
 def _reached(a: Column, b: Column, edits: int) -> Column:
@@ -155,7 +155,7 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
 
 def _lines_by_key(lines: DataFrame, edits: int, pieces: int) -> DataFrame:
     """The lines (id, indexed) under each key that different lines share, one of them as its index entry."""
-    keys = F.concat(segment_keys(F.col("line"), edits, pieces), probe_keys(F.col("line"), edits, pieces))
+    keys = probe_keys(F.col("line"), edits, pieces)
     # Computed ahead of the explode, so that lengths and places are worked out once for all keys of a line.
     every = lines.select("id", keys.alias("keys")).select("id", F.posexplode_outer("keys").alias("at", "key"))
     every = every.select("key", "id", (F.col("at") < comb(pieces, edits)).alias("indexed"))
