@@ -258,6 +258,32 @@ def test_no_near_pair_is_lost_in_a_crowd(spark, monkeypatch):
     assert len(near) > 30 and near <= found
 
 
+def test_edit_limit_grows_with_the_line(spark):
+    pick = random.Random(9)
+    lines = []
+    for length in [57, 60, 79, 120, 174, 180, 233, 400] * 4:
+        line = "".join(pick.choices("abcdefghé ", k=length))
+        lines.append(line)
+        for edits in (length // 20, length // 20 + 3):
+            other = list(line)
+            for n in range(edits):  # evenly spaced, which leaves the shortest stretches
+                at = (n + 1) * length // (edits + 1)
+                other[at] = pick.choice(["", "x"])
+            lines.append("".join(other))
+    frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    roots = {r["node"]: r["root"] for r in connected_components(line_dedup.near_equal_long_lines(frame)).collect()}
+    near = [
+        (a, b)
+        for a, b in combinations(range(len(lines)), 2)
+        if (longer := max(len(lines[a]), len(lines[b]))) >= 60
+        and a // 3 == b // 3
+        and _edits(lines[a], lines[b]) <= longer // 20
+    ]
+    assert len(near) > 20
+    want = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(near, "a long, b long")).collect()}
+    assert roots == want
+
+
 def test_repeated_lines_are_cut(spark):
     line = "a line that is long enough to be compared by its edits"
     rows = [(1, f"{line}\nfirst text here"), (2, f"own text of two\n{line[:-1]}\nok"), (3, line + "\n" + line), (4, None), (5, "ok\nok"), (5, "ok\nok")]

@@ -2,15 +2,22 @@
 
 Of each group of like lines the first occurrence stays, by document id and place; the others are cut out of
 their documents. Lines of fewer than ``LEAST_EXACT`` characters are left alone, as short lines repeat by chance,
-and lines of fewer than ``LEAST_NEAR`` only go when they are equal.
+and lines of fewer than ``LEAST_NEAR`` only go when they are equal. Two lines are near-equal within ``MAX_EDITS`` edits,
+or one edit for every ``LETTERS_AN_EDIT`` characters of the longer one if that is more.
 
-Near-equal lines are found by a segment-partition join. A line is cut into one segment more than the
+Near-equal lines of up to ``LEAST_LONG`` characters are found by a segment-partition join. A line is cut into one segment more than the
 edits allowed, so at least one segment of it survives unchanged in any line within that distance. Every
 line is indexed by its segments and its length, and looks up, for each length in reach, the few substrings where
 such a segment can lie. Where many lines share a segment, as variants of one text do, they are told apart by
 finer segments, of which all but the edits allowed must agree. Candidates are verified with a bit-parallel automaton that keeps only the diagonals
 within the allowed distance, one small integer for each number of edits.
 
+Longer lines may differ in so many places that their segments would have to be looked up at too many shifts. But edits
+that are at least so far apart on average leave a stretch of some length unchanged, wherever it moves. Of every
+window of that length the part with the smallest hash is a key, so lines with a common stretch share a key. Lines
+under one key are first compared with one of them, and then only with those to which no chain of near-equal lines
+leads yet, so a large group of variants of one text is not compared pair by pair.
+
 Equal lines are one entry of the index, however often they occur. Lines are known by the hash of their
 text; texts themselves are read again only for candidates. Documents keep all their columns. A null text stays null.
 Documents with equal id and text get the same answer, and count as one document.
@@ -18,9 +25,10 @@ Documents with equal id and text get the same answer, and count as one document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations, product
-from math import comb
+from math import comb, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +39,19 @@ from trailgate.llm.storage import SMALL_ROWS, broadcast_if_small, materialise
 MAX_EDITS = 2
 LEAST_EXACT = 10
 LEAST_NEAR = 40
+LETTERS_AN_EDIT = 20
+#: From this length on a line may have more than MAX_EDITS edits.
+LEAST_LONG = LETTERS_AN_EDIT * (MAX_EDITS + 1)
+#: Parts in a window, of which one is a key.
+WINDOW = 6
 ENDS = 16
 #: Lines under one key from which on they are told apart by finer segments, and how much finer each time.
 CROWD = 16
 FINER = (1, 2, 3)
 _LONGEST = 2**31 - 1
+_PLACE_BITS = 24
+#: Lengths from which on near-equal lines are sure to share a longer stretch.
+STRETCH_LENGTHS = (LEAST_LONG, 9 * LETTERS_AN_EDIT)
 
 
 def _start(length: Column, number: int, pieces: int) -> Column:
@@ -191,23 +207,110 @@ def candidate_lines(lines: DataFrame, edits: int) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
-def near_equal_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines of ``docs`` within ``edits`` edits."""
-    lines = _lines(docs).where(F.length("line") >= LEAST_NEAR).select("line", F.xxhash64("line").alias("id"))
-    pairs = materialise(candidate_lines(lines, edits), "line-pairs")
+def edits_allowed(length: Column) -> Column:
+    """Edits up to which a line is near-equal to one of ``length`` characters that is no shorter."""
+    return F.greatest(F.lit(MAX_EDITS), F.floor(length / LETTERS_AN_EDIT).cast("int"))
+
+
+def _common_stretch(least: int) -> int:
+    """Characters in a row that two near-equal lines share at least, the longer one having ``least`` or more."""
+    edits = least // LETTERS_AN_EDIT
+    return -(-(LETTERS_AN_EDIT - 1) * edits // (edits + 1))
+
+
+def _window_keys(line: Column, stretch: int) -> Column:
+    """The smallest hash in each window of ``stretch`` characters, with its place in the lowest ``_PLACE_BITS`` bits."""
+    part = f"(?s)(?=(.{{{stretch - WINDOW + 1}}}))"
+
+    def placed(text: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(text), _PLACE_BITS).bitwiseOR(F.least(at, F.lit((1 << _PLACE_BITS) - 1)).cast("long"))
+
+    def smallest(hashes: Column) -> Column:
+        windows = F.sequence(F.lit(1), F.size(hashes) - (WINDOW - 1))
+        return F.array_distinct(F.transform(windows, lambda at: F.array_min(F.slice(hashes, at, WINDOW))))
+
+    # The hashes are an element of an array, so that they are computed once and not for every window.
+    hashes = F.array(F.transform(F.regexp_extract_all(line, F.lit(part), F.lit(1)), placed))
+    return F.flatten(F.transform(hashes, smallest))
+
+
+def _long_line_keys(lines: DataFrame) -> DataFrame:
+    """Keys of ``lines`` (id, line) with the place of each: (id, length, key, place)."""
+    length, none = F.length("line"), F.array().cast("array<long>")
+    keys = []
+    for least, end in zip(STRETCH_LENGTHS, (*STRETCH_LENGTHS[1:], _LONGEST)):
+        # The shorter line of a pair can lie below the class of the longer one, and has the keys of both.
+        within = (length >= least - least // LETTERS_AN_EDIT) & (length < end)
+        keys.append(F.when(within, _window_keys(F.col("line"), _common_stretch(least))).otherwise(none))
+    found = lines.select("id", length.alias("length"), F.explode(F.concat(*keys)).alias("found"))
+    place = F.col("found").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
+    return found.select("id", "length", F.shiftright("found", _PLACE_BITS).alias("key"), place.alias("place"))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    """Those ``pairs`` (a, b) of ids of ``lines`` (id, line) whose texts are ``near``."""
     wanted = materialise(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
     texts = materialise(lines.join(broadcast_if_small(wanted), "id").distinct(), "line-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"
     )
     # The pairs are few bytes but much work, so they are spread over all tasks.
-    both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return both.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    both = both.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return both.where(near(F.col("line_a"), F.col("line_b"))).select("a", "b")
+
+
+def _near_in_proportion(a: Column, b: Column) -> Column:
+    return F.call_function("levenshtein", a, b, edits_allowed(F.greatest(F.length(a), F.length(b)))) >= 0
+
+
+def near_equal_long_lines(lines: DataFrame) -> DataFrame:
+    """Links (a, b) that join the ids of all near-equal ``lines`` (id, line), directly or through others.
+
+    The longer line of each pair has ``LEAST_LONG`` characters or more.
+    """
+    every = _long_line_keys(lines)
+    ids = every.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    shared = materialise(ids.where("least <> most").select("key"), "line-stretches")
+    # Lengths of near-equal lines are in one band or in neighbouring ones.
+    band = F.floor(F.log(F.col("length")) / (1.01 * log(LETTERS_AN_EDIT / (LETTERS_AN_EDIT - 1)))).cast("int")
+    members = materialise(every.join(broadcast_if_small(shared), "key").withColumn("band", band).distinct(), "line-sharers")
+
+    def close(a: str, b: str) -> Column:
+        edits = edits_allowed(F.greatest(f"{a}.length", f"{b}.length"))
+        apart = [F.abs(F.col(f"{a}.{x}") - F.col(f"{b}.{x}")) <= edits for x in ("length", "place")]
+        return (F.col(f"{a}.id") != F.col(f"{b}.id")) & apart[0] & apart[1]
+
+    def pairs(joined: DataFrame) -> DataFrame:
+        a, b = F.col("one.id"), F.col("two.id")
+        return materialise(joined.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "line-pairs")
+
+    one = F.struct("id", "length", "place")
+    first = members.groupBy("key", "band").agg(F.min(one).alias("two"))
+    met = members.select("key", "band", one.alias("one")).join(first, ["key", "band"]).where(close("one", "two"))
+    links = materialise(_verified(pairs(met), lines, _near_in_proportion), "line-links")
+
+    roots = materialise(connected_components(links), "line-groups").withColumnRenamed("node", "id")
+    grouped = members.join(broadcast_if_small(roots), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    grouped = materialise(grouped.join(mixed.select("key"), "key", "left_semi"), "line-strangers")
+    one = F.struct("id", "length", "place", "root")
+    longer = grouped.select("key", "band", one.alias("one"))
+    shorter = grouped.select("key", F.explode(F.array("band", F.col("band") + 1)).alias("band"), one.alias("two"))
+    met = longer.join(shorter, ["key", "band"]).where((F.col("one.root") != F.col("two.root")) & close("one", "two"))
+    return links.union(_verified(pairs(met), lines, _near_in_proportion))
+
+
+def near_equal_lines(docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join the hashes of all near-equal lines of ``docs``, directly or through others."""
+    lines = _lines(docs).where(F.length("line") >= LEAST_NEAR).select("line", F.xxhash64("line").alias("id"))
+    short = lines.where(F.length("line") < LEAST_LONG)
+    pairs = materialise(candidate_lines(short, MAX_EDITS), "line-pairs")
+    return _verified(pairs, short, lambda a, b: within_edits(a, b, MAX_EDITS)).union(near_equal_long_lines(lines))
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines to cut: (doc_id, version, places); version is the hash of the text."""
-    roots = materialise(connected_components(near_equal_lines(docs, edits)), "line-classes")
+    roots = materialise(connected_components(near_equal_lines(docs)), "line-classes")
     occurrences = (
         _lines(docs, "doc_id", F.xxhash64("text").alias("version"))
         .where(F.length(F.trim("line")) >= LEAST_EXACT)
@@ -223,9 +326,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     return later.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, the text without repeated lines, and ``lines_removed``."""
-    cuts = materialise(repeated_lines(docs, edits), "line-cuts").select(
+    cuts = materialise(repeated_lines(docs), "line-cuts").select(
         F.col("doc_id").alias("_cut_id"), F.col("version").alias("_cut_version"), F.col("places").alias("_cut_places")
     )
     size = cuts.agg(F.sum(F.size("_cut_places") + 4)).first()[0] or 0
