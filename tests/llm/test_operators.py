@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trailgate.llm import (
     decontaminate,
     exact_dedup,
+    jobs,
     language_model,
     line_dedup,
     packing,
@@ -168,6 +169,18 @@ def test_packing_keeps_every_token_and_conflicts_apart(spark):
     assert tokens == Counter({r[0]: r[3] for r in rows if r[3]})
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    pick = random.Random(0)
+    text = " ".join(f"w{pick.randrange(5000)}" for _ in range(600))
+    texts = [text, text + " end", text + " stop", text]
+    bits = [simhash.fingerprint(t.encode(), jobs.SIMHASH_SHINGLE) for t in texts]
+    assert all(((b ^ bits[0]) & (2**64 - 1)).bit_count() <= jobs.SIMHASH_MAX_BITS for b in bits)
+    # The last document occurs twice, and has no id.
+    rows = [(n if n < 3 else None, t, "s") for n, t in enumerate([*texts, text])]
+    placed = jobs.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(placed) == len({r["sequence"] for r in placed}) == len(rows)
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     # 60 and 70 open sequences; 30 fits the second exactly, and its copy must go to the first.
     assert packing.best_fit([(70, "a", 1), (60, "b", 2), (30, "c", 3), (30, "d", 3)], 100) == [(0, 0), (1, 0), (0, 70), (1, 60)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailgate.llm import decontaminate, exact_dedup, language_model, line_dedup, packing, perspectives, quality, simhash, token_files, url_filter
+from trailgate.llm.storage import materialise
 from trailgate.llm.text import tokens
 from trailgate.llm.token_ids import WordTokenizer
 from trailgate.llm.url_filter import Rule
@@ -114,15 +115,22 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack whole documents, measured in words and an end token, into sequences of fixed length."""
+    """Pack whole documents, measured in words and an end token, into sequences of fixed length.
+
+    Near-duplicates, as ``near_duplicate_documents`` groups them, never share a sequence.
+    """
 
     @F.arrow_udf("long")
     def length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([len(tokens(x.as_py())) + 1 for x in batch], pa.int64())
 
-    copies = exact_dedup.text_digest(F.col("text"))
-    measured = docs.select("doc_id", "source", copies.alias("cluster"), length(F.col("text").cast("binary")).alias("n_tokens"))
+    bits = simhash.fingerprints(F.col("text"), SIMHASH_SHINGLE)
+    measured = docs.select("doc_id", "source", bits.alias("bits"), length(F.col("text").cast("binary")).alias("n_tokens"))
+    measured = materialise(measured, "packing-fingerprints")
+    # One row for each fingerprint, so repeated documents are not multiplied.
+    clusters = simhash.fingerprint_groups(measured, SIMHASH_MAX_BITS).select("bits", F.col("root").alias("cluster"))
+    measured = measured.join(clusters, "bits")
     return packing.pack(measured, SEQUENCE_TOKENS)
 
 

@@ -121,6 +121,20 @@ def links(distinct: DataFrame, max_bits: int, width: int = 2) -> DataFrame:
     )
 
 
+def fingerprint_groups(signed: DataFrame, max_bits: int) -> DataFrame:
+    """The group of each different fingerprint of the written table ``signed`` (doc_id, bits): (bits, root, component_id).
+
+    Groups are linked within ``max_bits`` bits, directly or through others; root is a fingerprint of the group.
+    """
+    distinct = materialise(signed.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    roots = connected_components(links(distinct.select("bits"), max_bits))
+    grouped = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first_id", F.coalesce("root", "bits").alias("root")
+    )
+    named = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return grouped.join(named, "root").select("bits", "root", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int, max_bits: int, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -134,13 +148,7 @@ def near_duplicates(
     signed = materialise(
         docs.select(F.col(id_column).alias("doc_id"), fingerprints(F.col(text), shingle).alias("bits")), "simhash"
     )
-    distinct = materialise(signed.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = connected_components(links(distinct.select("bits"), max_bits))
-    grouped = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
-    )
-    named = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    names = grouped.join(named, "root").select("bits", "component_id")
+    names = fingerprint_groups(signed, max_bits).drop("root")
     return signed.join(names, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
