@@ -154,6 +154,13 @@ def test_language_model(docs, order):
     assert {r["train_tokens"] for r in got} == {total}
 
 
+def test_production_scores_use_two_words_of_context(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    scores = lambda frame: sorted(round(r["score"], 6) for r in frame.collect())
+    want = language_model.score_texts(docs, "crc32(cast(doc_id AS string)) % 10 <> 0", 3)
+    assert scores(jobs.language_model_scores(spark, scratch)) == scores(want)
+
+
 def test_packing_keeps_every_token_and_conflicts_apart(spark):
     pick = random.Random(4)
     rows = [(n, "big" if n % 3 == 0 else f"s{n % 7}", n % 50 if n % 5 else None, pick.randint(0, 250)) for n in range(600)]

@@ -22,7 +22,7 @@ SIMHASH_MAX_BITS = 3
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 BENCHMARK_WINDOW = 10
-MODEL_ORDER = 2
+MODEL_ORDER = 3
 LEAST_QUALITY = 0.7
 SEQUENCE_TOKENS = 2048
 URL_RULES = [

@@ -74,6 +74,17 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers byte by byte place, as the high bytes of small ones are all zero."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expand(squeezed: bytes) -> np.ndarray:
+    planes = pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 class _Grams:
     """The distinct n-grams of a block, by number of words."""
 
@@ -119,7 +130,8 @@ def _requests(order: int, buckets: int):
                     counts = np.bincount(grams.number[size][valid], counted[valid], len(keys)).astype(np.int32)
                     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                     rows += [
-                        (size, bucket, block, keys[a:b].tobytes(), counts[a:b].tobytes())
+                        # Keys are sorted, so their differences are smaller numbers.
+                        (size, bucket, block, _squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), _squeeze(counts[a:b]))
                         for bucket, (a, b) in enumerate(zip(cuts, cuts[1:]))
                         if a < b
                     ]
@@ -130,15 +142,15 @@ def _requests(order: int, buckets: int):
 
 def _answer(bucket: pa.Table) -> pa.Table:
     """Sum the counts of each n-gram over all blocks and answer every block in the order it asked."""
-    asked = [np.frombuffer(k.as_buffer(), np.uint64) for k in bucket["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in bucket["counts"]])
+    asked = [np.cumsum(_expand(k.as_py()), dtype=np.uint64) for k in bucket["keys"]]
+    counts = np.concatenate([_expand(c.as_py()) for c in bucket["counts"]]).astype(np.int64)
     _, number = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(number, counts).astype(np.int64)
     answers = np.split(totals[number], np.cumsum([len(k) for k in asked])[:-1])
     n = len(asked)
     summary = [int(totals.sum()), int((totals > 0).sum()), int((totals == 1).sum()), int((totals == 2).sum())]
     columns = [bucket["size"].to_pylist(), bucket["bucket"].to_pylist(), bucket["block"].to_pylist()]
-    columns += [[a.tobytes() for a in answers], *([value] + [0] * (n - 1) for value in summary)]
+    columns += [[_squeeze(a) for a in answers], *([value] + [0] * (n - 1) for value in summary)]
     return pa.Table.from_batches([_record(ANSWER, columns)])
 
 
@@ -199,7 +211,7 @@ def _scores(order: int, training_tokens: int, kinds: int, discount: float):
                 lengths, grams = _unpack(order, sizes, words, hashes)
                 answers.sort(key=lambda a: (a["size"], a["bucket"]))
                 counts = {
-                    size: np.frombuffer(b"".join(a["counts"] for a in answers if a["size"] == size), np.int64)
+                    size: np.concatenate([_expand(a["counts"]) for a in answers if a["size"] == size] or [[]]).astype(np.int64)
                     for size in range(1, order + 1)
                 }
                 automaton = BackoffAutomaton(grams, counts, training_tokens, kinds, discount)
