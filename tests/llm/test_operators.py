@@ -324,6 +324,14 @@ def test_url_rules_and_learned_branches(spark):
     assert (got[62]["host"], got[63]["path"], got[64]["rule"]) == ("", "", None)
 
 
+@pytest.mark.parametrize("times", [1, 10])
+def test_url_verdicts_do_not_depend_on_table_size(spark, times):
+    rules = [url_filter.Rule("block", "net", "/es/"), url_filter.Rule("block", "net", "/fr/")]
+    paths = ["es/a"] * 19 + ["fr/a"] * 19 + ["de/a"]
+    pages = spark.createDataFrame([(n, f"http://x.net/{p}") for n, p in enumerate(paths * times)], "page_id long, url string")
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()} == {"block"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     index = exact_dedup.DigestIndex(spark, work_dir(spark, "test-index"), 2)

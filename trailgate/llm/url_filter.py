@@ -4,11 +4,12 @@ A rule names a host and the start of a path; it fits the host, its subdomains, a
 it. The longest rule that fits decides.
 
 All urls of a host form a tree of path segments. From the top down, segments that vary are generalised
-to a wildcard: those with digits, and those too rare below their parent to be a section of the site.
+to a wildcard: those with digits, and those with too small a share of their parent's urls to be a section of the site.
 Sibling branches on which rules clearly agree, by a confidence interval of the blocked share, are then
 merged and pool their evidence. A url that no rule fits is blocked when the smoothed share of blocked
-urls in its branch is high. Urls that no rule judged, and a few more for smoothing, count as half
-blocked, so a branch is blocked only where rules speak about most of it and nearly always against it.
+urls in its branch is high. Urls that no rule judged, and a few more for smoothing, count as blocked to the
+share of the branch above, and as half blocked at the top. So a branch without judged urls takes the share of its
+parent, and a path that ends at a branch has the share of that branch.
 
 Null urls and urls without "://" have an empty host and path and form a branch of their own. Everything is counted
 per path shape first, so a host with a third of all urls is a few rows when its tree is built. Paths deeper
@@ -20,13 +21,13 @@ from __future__ import annotations
 import string
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgate.llm.storage import materialise
 
 DEPTH = 4
-SECTION_URLS = 20
+SECTION_SHARE = 0.05
 SMOOTHING = 10.0
 PURITY = 0.8
 
@@ -64,9 +65,16 @@ def _share_bounds(blocked: Column, judged: Column) -> tuple[Column, Column]:
     return (centre - half) / scale, (centre + half) / scale
 
 
+def _purity(urls: Column, judged: Column, blocked: Column, above: Column) -> Column:
+    """Blocked share, with unjudged urls and ``SMOOTHING`` more blocked to the share ``above``."""
+    return (blocked + (urls - judged + SMOOTHING) * above) / (urls + SMOOTHING)
+
+
 def branches(shapes: DataFrame) -> DataFrame:
-    """Template and merged branch of every path shape (host, shape, urls, judged, blocked)."""
-    tree = shapes.select("*", F.lit("").alias("template"), F.lit("").alias("branch"))
+    """Template, merged branch and its purity for every path shape (host, shape, urls, judged, blocked)."""
+    top = _purity(F.sum("urls"), F.sum("judged"), F.sum("blocked"), F.lit(0.5))
+    hosts = shapes.groupBy("host").agg(F.sum("urls").alias("branch_urls"), top.alias("purity"))
+    tree = shapes.join(hosts, "host").select("*", F.lit("").alias("template"), F.lit("").alias("branch"))
     for level in range(1, DEPTH + 1):
         tree = tree.withColumn("segment", F.try_element_at("shape", F.lit(level)))
         sections = tree.groupBy("host", "branch", "segment").agg(F.sum("urls").alias("section_urls"))
@@ -74,16 +82,23 @@ def branches(shapes: DataFrame) -> DataFrame:
             sections.select(F.col("host").alias("h"), F.col("branch").alias("b"), F.col("segment").alias("s"), "section_urls"),
             (F.col("host") == F.col("h")) & (F.col("branch") == F.col("b")) & F.col("segment").eqNullSafe(F.col("s")),
         )
-        general = F.when((F.col("section_urls") < SECTION_URLS) & F.col("segment").isNotNull(), "*").otherwise(F.col("segment"))
+        general = F.when((F.col("section_urls") < SECTION_SHARE * F.col("branch_urls")) & F.col("segment").isNotNull(), "*").otherwise(F.col("segment"))
         tree = tree.withColumn("segment", general).drop("h", "b", "s", "section_urls")
-        siblings = tree.groupBy("host", "branch", "segment").agg(F.sum("judged").alias("j"), F.sum("blocked").alias("k"))
+        siblings = tree.groupBy("host", "branch", "segment").agg(
+            F.sum("judged").alias("j"), F.sum("blocked").alias("k"), F.sum("urls").alias("u"), F.max("purity").alias("above")
+        )
         low, high = _share_bounds(F.col("k"), F.nullif(F.col("j"), F.lit(0)))
-        alike = F.when(low > 0.5, "(blocked)").when(high < 0.5, "(allowed)").otherwise(F.col("segment"))
+        alike = F.when(F.col("segment").isNull(), None).when(low > 0.5, "(blocked)").when(high < 0.5, "(allowed)").otherwise(F.col("segment"))
         merged = siblings.select(
-            F.col("host").alias("h"), F.col("branch").alias("b"), F.col("segment").alias("s"), alike.alias("merged")
+            F.col("host").alias("h"), F.col("branch").alias("b"), F.col("segment").alias("s"), alike.alias("merged"), "j", "k", "u", "above"
         )
+        # A branch has few sections, as each has a share of its urls.
+        alike = Window.partitionBy("h", "b", "merged")
+        urls, judged, blocked = (F.sum(c).over(alike) for c in "ujk")
+        purity = F.when(F.col("s").isNull(), F.col("above")).otherwise(_purity(urls, judged, blocked, F.col("above")))
+        merged = merged.select("h", "b", "s", "merged", urls.alias("branch_urls"), purity.alias("purity"))
         tree = (
-            tree.join(merged, (F.col("host") == F.col("h")) & (F.col("branch") == F.col("b")) & F.col("segment").eqNullSafe(F.col("s")))
+            tree.drop("branch_urls", "purity").join(merged, (F.col("host") == F.col("h")) & (F.col("branch") == F.col("b")) & F.col("segment").eqNullSafe(F.col("s")))
             .withColumn("template", F.concat_ws("/", "template", "segment"))
             .withColumn("branch", F.concat_ws("/", "branch", "merged"))
             .drop("h", "b", "s", "merged", "segment")
@@ -112,10 +127,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
         F.count("*").alias("urls"), F.count("ruled").alias("judged"), F.count_if(F.col("ruled") == "block").alias("blocked")
     )
     tree = branches(materialise(shapes, "url-shapes"))
-    unjudged = F.sum("urls") - F.sum("judged") + SMOOTHING
-    purity = (F.sum("blocked") + unjudged / 2) / (F.sum("judged") + unjudged)
-    pooled = tree.groupBy("host", "branch").agg(purity.alias("purity"))
-    known = tree.join(pooled, ["host", "branch"]).select("host", "shape", "template", "purity")
+    known = tree.select("host", "shape", "template", "purity")
     learned = F.when(F.col("purity") >= PURITY, "block").otherwise("allow")
     return judged.join(known, ["host", "shape"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "template", "purity"
