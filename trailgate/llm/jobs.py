@@ -10,11 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailgate.llm import decontaminate, exact_dedup, language_model, line_dedup, packing, perspectives, quality, simhash, token_files, url_filter
+from trailgate.llm import (
+    decontaminate,
+    exact_dedup,
+    hard_negatives,
+    language_model,
+    line_dedup,
+    packing,
+    perspectives,
+    quality,
+    simhash,
+    text_outliers,
+    token_files,
+    url_filter,
+    vector_codes,
+)
 from trailgate.llm.storage import materialise
 from trailgate.llm.text import tokens
 from trailgate.llm.token_ids import WordTokenizer
 from trailgate.llm.url_filter import Rule
+from trailgate.llm.vectors import whole_vectors
 from trailgate.session import work_dir
 
 SIMHASH_SHINGLE = 3
@@ -24,6 +39,8 @@ END_ID = 1
 BENCHMARK_WINDOW = 10
 MODEL_ORDER = 3
 LEAST_QUALITY = 0.7
+NEGATIVE_SCALE = 256
+CODE_SCALE = 4096
 SEQUENCE_TOKENS = 2048
 URL_RULES = [
     Rule("allow", "com", "/"),
@@ -152,3 +169,20 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that an earlier one, or an earlier place, already has."""
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents"))
+
+
+def documents_of_usual_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents read like others of their language and source, by simple statistics."""
+    return text_outliers.find_outliers(_table(spark, root, "documents"))
+
+
+def hard_negative_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with one label in seven moved on to test against noise."""
+    vectors = whole_vectors(_table(spark, root, "embeddings"), NEGATIVE_SCALE)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def coded_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codes, with what that loses."""
+    return vector_codes.compress(whole_vectors(_table(spark, root, "embeddings"), CODE_SCALE))
