@@ -28,5 +28,5 @@ def test_stream_equals_batch_and_survives_restart(spark, data_dir, scratch):
     got_rows = sorted(map(tuple, got.collect()))
     assert got_rows == sorted(map(tuple, want.collect()))
     assert len(got_rows) == len({r[2] for r in got_rows}) > first
-    marks = os.listdir(f"{out}/sink/_batches")
-    assert len([m for m in marks if m.isdigit()]) >= 2
+    marks = os.listdir(f"{out}/state/_commits")
+    assert len([m for m in marks if m.isdigit()]) >= 3

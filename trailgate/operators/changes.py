@@ -118,7 +118,7 @@ def _fix_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _movement_columns(df: DataFrame) -> DataFrame:
+def movement_columns(df: DataFrame) -> DataFrame:
     return df.select(
         *MOVEMENT_KEY,
         "duration",
@@ -201,7 +201,7 @@ def movements_to_add(
     cand = with_boundary_row(opted_in(nondegenerate(movements), projects), boundaries)
     fresh = distinct_movements(untracked(cand, ledger, MOVEMENT_KEY))
     fenced = with_movement_inside(fresh, index)
-    return _movement_columns(keep_after(fenced, ~F.col("restricted") | F.col("inside")))
+    return movement_columns(keep_after(fenced, ~F.col("restricted") | F.col("inside")))
 
 
 def movements_to_remove(ledger: DataFrame, movements: DataFrame, index: FenceIndex) -> DataFrame:

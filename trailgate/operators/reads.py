@@ -69,8 +69,10 @@ def movement_wkt(movements: DataFrame) -> DataFrame:
 # A statement that starts like this can only write through one of the clauses below.
 _READ_START = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
 _WRITES = re.compile(r"\b(INSERT\s+(INTO|OVERWRITE)|UPDATE\s|DELETE\s+FROM|MERGE\s+INTO)", re.IGNORECASE)
-# Functions that run arbitrary methods of the Java classes on the cluster.
-_CALLS_JAVA = re.compile(r"\b(try_reflect|reflect|java_method)\b", re.IGNORECASE)
+# Functions that run arbitrary methods of the Java classes on the cluster, or tell where files lie.
+_CALLS_JAVA = re.compile(
+    r"\b(try_reflect|reflect|java_method|input_file_name|input_file_block_start|input_file_block_length|_metadata)\b", re.IGNORECASE
+)
 _TEXT = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"")
 _COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 
@@ -80,7 +82,10 @@ class NotAllowed(ValueError):
 
 
 def check_read_only(sql: str) -> None:
-    """Raise NotAllowed unless ``sql`` is a single query that calls no Java methods."""
+    """Raise NotAllowed unless ``sql`` is a single query that calls no Java methods and asks for no
+    settings. Spark puts those in place of ``${...}`` before it reads the query, inside texts as well."""
+    if "${" in sql:
+        raise NotAllowed("references to settings are not allowed")
     bare = _COMMENTS.sub(" ", _TEXT.sub("''", sql)).strip().rstrip(";")
     if ";" in bare or not _READ_START.match(bare) or _WRITES.search(bare) or _CALLS_JAVA.search(bare):
         raise NotAllowed("only single read-only queries are allowed")

@@ -66,13 +66,14 @@ def number_rows(df: DataFrame, order: list[str | Column], first: int) -> DataFra
     offsets = []
     running = first
     for part, count in counts:
-        offsets.extend([F.lit(part), F.lit(running)])
+        offsets.append((part, running))
         running += count
-    if not offsets:
-        return laid_out.withColumn("row_id", F.lit(None).cast("long")).limit(0)
-    start = F.element_at(F.create_map(*offsets), F.col("_n_part"))
-    return with_pos.withColumn("row_id", (start + F.col("_n_pos")).cast("long")).drop(
-        "_n_part", "_n_pos"
+    # One short row per partition, joined as a table, so the plan has one size for any number of them.
+    starts = df.sparkSession.createDataFrame(offsets, "_n_part int, _n_start long")
+    return (
+        with_pos.join(F.broadcast(starts), "_n_part")
+        .withColumn("row_id", F.col("_n_start") + F.col("_n_pos"))
+        .drop("_n_part", "_n_pos", "_n_start")
     )
 
 
@@ -92,16 +93,6 @@ def shape_location_rows(additions: DataFrame) -> DataFrame:
     )
 
 
-def append_locations(published: DataFrame, additions: DataFrame) -> DataFrame:
-    """Append fixes (columns of locations_to_add) not yet in ``published``, numbered by fix_id.
-
-    Additions without a position are refused elsewhere and must not reach here.
-    """
-    fresh = additions.join(published.select("fix_id"), "fix_id", "left_anti")
-    rows = number_rows(shape_location_rows(fresh), ["fix_id"], max_row_id(published) + 1)
-    return published.unionByName(rows.select(*PUBLISHED_LOCATIONS.fieldNames()))
-
-
 def delete_locations(published: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove every row (all copies) whose fix_id is in ``keys``."""
     return published.join(keys.select("fix_id"), "fix_id", "left_anti").select(
@@ -164,14 +155,6 @@ def shape_movement_rows(additions: DataFrame) -> DataFrame:
     )
 
 
-def append_movements(published: DataFrame, additions: DataFrame) -> DataFrame:
-    """Append movements (columns of movements_to_add) whose key has no row yet, numbered in key
-    order, with NULL labels."""
-    fresh = additions.join(published.select(*MOVEMENT_KEY), MOVEMENT_KEY, "left_anti")
-    rows = number_rows(shape_movement_rows(fresh), MOVEMENT_KEY, max_row_id(published) + 1)
-    return published.unionByName(rows.select(*PUBLISHED_MOVEMENTS.fieldNames()))
-
-
 def delete_movements(published: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove every row whose movement key is in ``keys``."""
     return published.join(keys.select(*MOVEMENT_KEY), MOVEMENT_KEY, "left_anti").select(
@@ -281,51 +264,11 @@ def accepted_locations(additions: DataFrame) -> DataFrame:
     return additions.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-def check_constraints(
-    df: DataFrame, keys: list[str], required: list[str], max_length: dict[str, int] | None = None
-) -> DataFrame:
-    """Summarise breaches of NOT NULL, key uniqueness and length limits in one pass per rule.
-
-    Returns one row per rule with the number of offending rows (0 when none): ``null:<col>``,
-    ``repeated_key`` (rows whose key occurs more than once) and ``too_long:<col>``.
-    """
-    max_length = max_length or {}
-    checks = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in required]
-    checks += [F.count_if(F.length(c) > n).alias(f"too_long:{c}") for c, n in max_length.items()]
-    counts = df.agg(*checks) if checks else None
-    repeated = (
-        df.groupBy(*keys)
-        .count()
-        .where(F.col("count") > 1)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("repeated_key"))
-    )
-    parts = [repeated.select(F.lit("repeated_key").alias("rule"), F.col("repeated_key").alias("rows"))]
-    if counts is not None:
-        stacked = counts.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(name).alias("rule"), F.col(f"`{name}`").cast("long").alias("rows"))
-                        for name in counts.columns
-                    ]
-                )
-            ).alias("r")
-        ).select("r.rule", "r.rows")
-        parts.append(stacked)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 __all__ = [
     "FIX_KEY",
     "accepted_locations",
     "accepted_movements",
-    "append_locations",
-    "append_movements",
     "backfill_labels",
-    "check_constraints",
     "delete_locations",
     "delete_movements",
     "empty",

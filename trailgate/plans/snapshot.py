@@ -80,9 +80,10 @@ class Snapshot:
         return changes.locations_to_remove(self.location_ledger, self.locations, self.fence)
 
     def movements_to_add(self) -> DataFrame:
-        return changes.movements_to_add(
-            self.movements, self.fence, self.boundaries, self.movement_ledger, self.projects
-        )
+        settled = self.movement_ledger
+        if "withheld_movements" in self._override:
+            settled = settled.unionByName(self._override["withheld_movements"])
+        return changes.movements_to_add(self.movements, self.fence, self.boundaries, settled, self.projects)
 
     def movements_to_remove(self) -> DataFrame:
         return changes.movements_to_remove(self.movement_ledger, self.movements, self.fence)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailgate.operators import tables as T
+from trailgate.plans.maintenance import create_missing_tables
 from trailgate.plans.publish import (
     ChangeSets,
     appended_locations,
@@ -71,32 +72,22 @@ def sync(
 
     Sources are read from ``source_root``. The current state is the last committed version
     under ``state_root``; before the first commit it is read from ``initial_state_root`` (or is
-    empty). The next state is committed under ``state_root``.
+    empty). The next state is committed under ``state_root``. If another run commits first, this one raises
+    StaleState and changes nothing.
     """
     store = StateStore(spark, state_root)
-    if store.current() is None:
-        if initial_state_root is not None:
-            store.adopt(initial_state_root)
-        else:
-            folder = store.new_version()
-            empties = {
-                "published_locations": PUBLISHED_LOCATIONS,
-                "published_movements": PUBLISHED_MOVEMENTS,
-                "location_ledger": LOCATION_LEDGER,
-                "movement_ledger": MOVEMENT_LEDGER,
-            }
-            for table, schema in empties.items():
-                write_table(T.empty(spark, schema), folder, table)
-            store.commit({t: table_path(folder, t) for t in STATE_TABLES})
-    state = {t: store.read(t) for t in STATE_TABLES}
-    snap = Snapshot(spark, source_root, state)
+    if store.current() is None and initial_state_root is not None:
+        store.adopt(initial_state_root)
+    create_missing_tables(store)
+    base = store.open()
+    snap = Snapshot(spark, source_root, base.read_all())
     changes = ChangeSets.of(snap, persist=True)
     folder = store.new_version()
     try:
         summary = _write_next_state(snap, changes, folder)
     finally:
         changes.unpersist()
-    store.commit({t: table_path(folder, t) for t in STATE_TABLES})
+    store.commit({t: table_path(folder, t) for t in STATE_TABLES}, base)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 

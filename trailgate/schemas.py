@@ -96,6 +96,51 @@ PUBLISHED_MOVEMENTS = StructType(
     ]
 )
 
+# A change feed of the fixes: edits (U) with the new values, and deletions (D).
+LOCATION_CHANGES = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("changed_at", TimestampNTZType()),
+        StructField("op", StringType()),
+        StructField("fix_id", LongType()),
+        StructField("project_id", StringType()),
+        StructField("geom", POINT),
+        StructField("status", StringType()),
+    ]
+)
+
+# The fixes that each movement was built from.
+MOVEMENT_FIXES = StructType(
+    [*MOVEMENT_LEDGER.fields, StructField("start_fix_id", LongType()), StructField("end_fix_id", LongType())]
+)
+
+# Boundaries with the period in which each was in force; the end is excluded.
+BOUNDARY_HISTORY = StructType(
+    [
+        StructField("project_id", StringType()),
+        StructField("valid_from", TimestampNTZType()),
+        StructField("valid_to", TimestampNTZType()),
+        StructField("shape", POLYGONS),
+    ]
+)
+
+STATE_VERSIONS = StructType(
+    [
+        StructField("version", LongType()),
+        StructField("started_at", TimestampNTZType()),
+        StructField("committed_at", TimestampNTZType()),
+    ]
+)
+
+STATE_READS = StructType(
+    [
+        StructField("read_id", LongType()),
+        StructField("version", LongType()),
+        StructField("opened_at", TimestampNTZType()),
+        StructField("closed_at", TimestampNTZType()),
+    ]
+)
+
 TABLES: dict[str, StructType] = {
     "locations": LOCATIONS,
     "movements": MOVEMENTS,
@@ -105,6 +150,13 @@ TABLES: dict[str, StructType] = {
     "movement_ledger": MOVEMENT_LEDGER,
     "published_locations": PUBLISHED_LOCATIONS,
     "published_movements": PUBLISHED_MOVEMENTS,
+    "withheld_movements": MOVEMENT_LEDGER,
+    "location_changes": LOCATION_CHANGES,
+    "movement_fixes": MOVEMENT_FIXES,
+    "boundary_history": BOUNDARY_HISTORY,
+    "region_boundaries": BOUNDARIES,
+    "state_versions": STATE_VERSIONS,
+    "state_reads": STATE_READS,
 }
 
 STATE_TABLES = ["published_locations", "published_movements", "location_ledger", "movement_ledger"]

@@ -224,5 +224,9 @@ def ingest_movements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    """Per-project summary of the merged, validated boundaries under ``root``."""
-    return validate_boundaries(read_table(spark, root, "boundaries")).summary
+    """Write the merged, the quarantined and the report rows of the boundaries under ``root`` to a fresh
+    folder; returns the report."""
+    folder = work_dir(spark, "ingest")
+    found = validate_boundaries(read_table(spark, root, "boundaries"))
+    found.write(folder)
+    return spark.read.schema(found.summary.schema).parquet(f"{folder}/boundaries_report.parquet")

@@ -38,11 +38,12 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_path(spark: SparkSession, path: str, schema: StructType, name: str = "") -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the stored schema against it."""
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, name or path)
-    return spark.read.schema(schema).parquet(path)
+def read_path(spark: SparkSession, path: str | list[str], schema: StructType, name: str = "") -> DataFrame:
+    """Read Parquet at one or more paths with ``schema`` after checking the stored schema against it."""
+    paths = [path] if isinstance(path, str) else path
+    stored = spark.read.parquet(*paths).schema
+    check_schema(stored, schema, name or paths[0])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -1,23 +1,19 @@
-"""Publish eligible fixes and movements continuously as they arrive, instead of once a day.
-
-The source table is read as a stream of appended files. Boundaries, the opt-in list and the
-starting ledger are static. Each arriving row that meets the addition rules (checked against the
-starting ledger with a stream-static anti join, and against everything the stream has already
-published with stateful de-duplication on the key) is published once. No watermark is used, so a
-row is never dropped for a late date; the de-duplication state is the stream's part of the ledger.
-
-Every micro-batch appends its rows to the published table and the ledger exactly once: rows go
-to a folder of their own, and a batch marker, created only after both writes succeed, names that
-folder together with the batch's first row id and row count. A replayed batch whose marker
-exists is skipped; one without a marker is written again to a new folder. Readers take only
-folders named by markers. With the stream's checkpoint this gives restarts that neither repeat
-nor lose rows.
+"""Publish and withdraw continuously as rows arrive, instead of once a day.
+
+A source table is read as a stream of appended files. Every micro-batch is applied to the last version of
+a state store, the same that the daily run uses: the batch goes through the change sets of the daily run,
+and its effect is committed together with the number of the batch. A batch delivered again
+after a restart is recognised by that number. If the daily run or another stream commits first, the batch is
+applied again to the new version. So both can run side by side, nothing is published twice, and readers see a
+batch whole or not at all.
+
+Rows are never dropped for a late date. Published batches are appended; a batch that withdraws something
+rewrites both tables it withdraws from, and one that changes nothing commits nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,134 +21,111 @@ from pyspark.sql import functions as F
 from trailgate.operators import changes as C
 from trailgate.operators import tables as T
 from trailgate.operators.fence import build_fence_index
+from trailgate.plans.state import StateStore, Version
 from trailgate.schemas import (
     FIX_KEY,
     LOCATIONS,
+    LOCATION_CHANGES,
     MOVEMENT_KEY,
     MOVEMENTS,
     PUBLISHED_LOCATIONS,
     PUBLISHED_MOVEMENTS,
 )
-from trailgate.session import create_text_file, list_names, read_text, work_dir
+from trailgate.session import work_dir
 from trailgate.sources.tables import read_table, table_path
 
-LOCATION_COLUMNS = ["project_id", "animal_id", "fix_id", "fix_date", "lat", "lon"]
-MOVEMENT_COLUMNS = [
-    *MOVEMENT_KEY,
-    "duration",
-    "distance",
-    "speed",
-    "start_lon",
-    "start_lat",
-    "end_lon",
-    "end_lat",
-]
-
-
-def eligible_location_stream(
-    stream: DataFrame, boundaries: DataFrame, projects: DataFrame, ledger: DataFrame
-) -> DataFrame:
-    """Arriving fixes that locations_to_add would choose and that have a position, each once."""
-    cand = C.untracked(C.opted_in(C.visible(stream), projects), ledger, FIX_KEY)
-    fenced = C.with_fix_inside(cand, build_fence_index(boundaries))
-    allowed = fenced.where(~F.col("restricted") | F.col("inside"))
-    rows = allowed.select(
-        "project_id",
-        "animal_id",
-        "fix_id",
-        "fix_date",
-        F.col("geom.lat").alias("lat"),
-        F.col("geom.lon").alias("lon"),
-    )
-    return T.accepted_locations(rows).dropDuplicates(FIX_KEY)
-
-
-def eligible_movement_stream(
-    stream: DataFrame, boundaries: DataFrame, projects: DataFrame, ledger: DataFrame
-) -> DataFrame:
-    """Arriving movements that movements_to_add would choose and that break no rule, each once."""
-    cand = C.with_boundary_row(C.opted_in(C.nondegenerate(stream), projects), boundaries)
-    cand = C.untracked(cand, ledger, MOVEMENT_KEY)
-    fenced = C.with_movement_inside(cand, build_fence_index(boundaries))
-    allowed = fenced.where(~F.col("restricted") | F.col("inside"))
-    rows = allowed.select(
-        *MOVEMENT_KEY,
-        "duration",
-        "distance",
-        "speed",
-        F.try_element_at("geom", F.lit(1))["lon"].alias("start_lon"),
-        F.try_element_at("geom", F.lit(1))["lat"].alias("start_lat"),
-        F.try_element_at("geom", F.lit(2))["lon"].alias("end_lon"),
-        F.try_element_at("geom", F.lit(2))["lat"].alias("end_lat"),
-    )
-    return T.accepted_movements(rows).dropDuplicates(MOVEMENT_KEY)
-
-
-class BatchSink:
-    """Exactly-once appends of micro-batches to a published table and its ledger."""
-
-    def __init__(self, spark: SparkSession, out: str, kind: str, first_row_id: int):
-        self.spark = spark
-        self.out = out.rstrip("/")
-        self.kind = kind
-        self.first_row_id = first_row_id
-
-    @property
-    def _markers(self) -> str:
-        return f"{self.out}/_batches"
-
-    def _committed(self) -> list[dict]:
-        names = [n for n in list_names(self.spark, self._markers) if n.isdigit()]
-        return [json.loads(read_text(self.spark, f"{self._markers}/{n}")) for n in sorted(names)]
-
-    def next_row_id(self) -> int:
-        done = self._committed()
-        if not done:
-            return self.first_row_id
-        last = done[-1]
-        return last["first_row_id"] + last["rows"]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"{self._markers}/{batch_id:012d}"
-        if any(m["batch_id"] == batch_id for m in self._committed()):
-            return
-        folder = f"{self.out}/batches/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        first = self.next_row_id()
-        if self.kind == "locations":
-            rows = T.number_rows(T.shape_location_rows(batch), FIX_KEY, first)
-            published = rows.select(*PUBLISHED_LOCATIONS.fieldNames())
-            keys = batch.select(*FIX_KEY)
-        else:
-            rows = T.number_rows(T.shape_movement_rows(batch), MOVEMENT_KEY, first)
-            published = T.backfill_labels(rows.select(*PUBLISHED_MOVEMENTS.fieldNames()))
-            keys = batch.select(*MOVEMENT_KEY)
-        published.write.mode("errorifexists").parquet(f"{folder}/published")
-        keys.write.mode("errorifexists").parquet(f"{folder}/ledger")
-        batch.write.mode("errorifexists").parquet(f"{folder}/rows")
-        count = self.spark.read.parquet(f"{folder}/ledger").count()
-        create_text_file(
-            self.spark,
-            marker,
-            json.dumps({"batch_id": batch_id, "folder": folder, "first_row_id": first, "rows": count}),
-        )
-
-    def read(self, part: str) -> DataFrame | None:
-        """Union of one part (published, ledger or rows) of every committed batch."""
-        folders = [f"{m['folder']}/{part}" for m in self._committed()]
-        if not folders:
-            return None
-        return self.spark.read.parquet(*folders)
-
-
-def run_stream(
-    spark: SparkSession,
-    eligible: DataFrame,
-    sink: BatchSink,
-    checkpoint: str,
-    until_caught_up: bool = True,
-):
-    """Start the publishing stream; with ``until_caught_up`` process what exists, then stop."""
-    writer = eligible.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+Batches = Callable[[DataFrame, int], None]
+
+
+def _each_batch(store: StateStore, stream: str, apply: Callable[[DataFrame, Version, dict[str, int]], None]) -> Batches:
+    """A sink that applies every batch once, whatever is delivered again or committed in between."""
+
+    def sink(batch: DataFrame, number: int) -> None:
+        def change(version: Version) -> None:
+            if version.streams.get(stream, -1) < number:
+                apply(batch, version, {stream: number})
+
+        store.retry(change)
+
+    return sink
+
+
+def _known(ledger: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The ledger's keys among those of a batch, so that only a small table meets the batch's rows."""
+    return ledger.select(*key).join(batch.select(*key), key, "left_semi")
+
+
+def publish_locations(store: StateStore, boundaries: DataFrame, projects: DataFrame, stream: str = "locations") -> Batches:
+    """Sink for arriving fixes: each that may be published is, once, and is tracked."""
+    fence = build_fence_index(boundaries)
+
+    def apply(batch: DataFrame, version: Version, progress: dict[str, int]) -> None:
+        known = _known(version.read("location_ledger"), batch, FIX_KEY)
+        rows = T.accepted_locations(C.locations_to_add(batch, fence, known, projects)).persist()
+        try:
+            if rows.isEmpty():
+                return
+            first = T.max_row_id(version.read("published_locations")) + 1
+            numbered = T.number_rows(T.shape_location_rows(rows), FIX_KEY, first)
+            published = numbered.select(*PUBLISHED_LOCATIONS.fieldNames())
+            store.append({"published_locations": published, "location_ledger": rows.select(*FIX_KEY)}, version, progress)
+        finally:
+            rows.unpersist()
+
+    return _each_batch(store, stream, apply)
+
+
+def publish_movements(store: StateStore, boundaries: DataFrame, projects: DataFrame, stream: str = "movements") -> Batches:
+    """Sink for arriving movements: each that may be published is, once, with its labels, and is tracked."""
+    fence = build_fence_index(boundaries)
+
+    def apply(batch: DataFrame, version: Version, progress: dict[str, int]) -> None:
+        settled = version.read("movement_ledger").unionByName(version.read("withheld_movements"))
+        known = _known(settled, batch, MOVEMENT_KEY)
+        rows = T.accepted_movements(C.movements_to_add(batch, fence, boundaries, known, projects)).persist()
+        try:
+            if rows.isEmpty():
+                return
+            first = T.max_row_id(version.read("published_movements")) + 1
+            numbered = T.number_rows(T.shape_movement_rows(rows), MOVEMENT_KEY, first)
+            published = T.backfill_labels(numbered.select(*PUBLISHED_MOVEMENTS.fieldNames()))
+            store.append({"published_movements": published, "movement_ledger": rows.select(*MOVEMENT_KEY)}, version, progress)
+        finally:
+            rows.unpersist()
+
+    return _each_batch(store, stream, apply)
+
+
+def withdraw_locations(store: StateStore, boundaries: DataFrame, stream: str = "location_changes") -> Batches:
+    """Sink for a change feed: a tracked fix that a change deletes, hides or moves outside is withdrawn.
+
+    A later change that shows the fix again undoes nothing, whenever it arrives; publishing it again is left
+    to the publishing jobs.
+    """
+    fence = build_fence_index(boundaries)
+
+    def apply(batch: DataFrame, version: Version, progress: dict[str, int]) -> None:
+        fenced = C.with_fix_inside(batch, fence)
+        outside = F.coalesce(F.col("inside") == F.lit(False), F.lit(False))
+        withdrawing = fenced.where((F.col("op") == "D") | F.col("status").isNotNull() | outside)
+        ledger = version.read("location_ledger")
+        withdrawn = _known(ledger, withdrawing, FIX_KEY).persist()
+        try:
+            if withdrawn.isEmpty():
+                return
+            left = T.delete_locations(version.read("published_locations"), withdrawn)
+            store.replace(
+                {"published_locations": left, "location_ledger": T.untrack_locations(ledger, withdrawn)}, version, progress
+            )
+        finally:
+            withdrawn.unpersist()
+
+    return _each_batch(store, stream, apply)
+
+
+def run_stream(arriving: DataFrame, sink: Batches, checkpoint: str, until_caught_up: bool = True):
+    """Start a stream; with ``until_caught_up`` process what exists, then stop."""
+    writer = arriving.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if until_caught_up:
@@ -179,48 +152,54 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def stream_publish_locations(
-    spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None
-) -> DataFrame:
+def _store(spark: SparkSession, root: str, out: str, names: list[str]) -> StateStore:
+    """The state below ``out``; the first run starts it with the tables under ``root``."""
+    store = StateStore(spark, f"{out}/state")
+    if store.current() is None:
+        store.adopt(root, names)
+    return store
+
+
+def stream_publish_locations(spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None) -> DataFrame:
     """Publish the fixes under ``root`` as a stream, then return every fix it published.
 
-    ``out`` holds the stream's checkpoint and the published batches; running again with the
+    ``out`` holds the stream's checkpoint and the state it publishes to; running again with the
     same ``out`` continues where the last run stopped.
     """
     out = out or work_dir(spark, "stream_locations")
-    eligible = eligible_location_stream(
-        source_stream(spark, root, "locations", LOCATIONS, files_per_batch),
-        read_table(spark, root, "boundaries"),
-        read_table(spark, root, "projects"),
-        read_table(spark, root, "location_ledger"),
+    store = _store(spark, root, out, ["published_locations", "location_ledger"])
+    sink = publish_locations(store, read_table(spark, root, "boundaries"), read_table(spark, root, "projects"))
+    run_stream(source_stream(spark, root, "locations", LOCATIONS, files_per_batch), sink, f"{out}/checkpoint")
+    before = T.max_row_id(read_table(spark, root, "published_locations"))
+    rows = store.read("published_locations").where(F.col("row_id") > before)
+    return rows.select(
+        "project_id", "animal_id", "fix_id", "fix_date", F.col("geom.lat").alias("lat"), F.col("geom.lon").alias("lon")
     )
-    start = T.max_row_id(read_table(spark, root, "published_locations")) + 1
-    sink = BatchSink(spark, f"{out}/sink", "locations", start)
-    run_stream(spark, eligible, sink, f"{out}/checkpoint")
-    rows = sink.read("rows")
-    if rows is None:
-        return spark.createDataFrame([], eligible.schema)
-    return rows.select(*LOCATION_COLUMNS)
 
 
-def stream_publish_movements(
-    spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None
-) -> DataFrame:
-    """Publish the movements under ``root`` as a stream, then return every movement published.
+def stream_publish_movements(spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None) -> DataFrame:
+    """Publish the movements under ``root`` as a stream, then return every movement it published, with the
+    measures of the source.
 
     ``out`` works as for :func:`stream_publish_locations`.
     """
     out = out or work_dir(spark, "stream_movements")
-    eligible = eligible_movement_stream(
-        source_stream(spark, root, "movements", MOVEMENTS, files_per_batch),
-        read_table(spark, root, "boundaries"),
-        read_table(spark, root, "projects"),
-        read_table(spark, root, "movement_ledger"),
-    )
-    start = T.max_row_id(read_table(spark, root, "published_movements")) + 1
-    sink = BatchSink(spark, f"{out}/sink", "movements", start)
-    run_stream(spark, eligible, sink, f"{out}/checkpoint")
-    rows = sink.read("rows")
-    if rows is None:
-        return spark.createDataFrame([], eligible.schema)
-    return rows.select(*MOVEMENT_COLUMNS)
+    store = _store(spark, root, out, ["published_movements", "movement_ledger"])
+    sink = publish_movements(store, read_table(spark, root, "boundaries"), read_table(spark, root, "projects"))
+    run_stream(source_stream(spark, root, "movements", MOVEMENTS, files_per_batch), sink, f"{out}/checkpoint")
+    before = T.max_row_id(read_table(spark, root, "published_movements"))
+    keys = store.read("published_movements").where(F.col("row_id") > before).select(*MOVEMENT_KEY)
+    published = read_table(spark, root, "movements").join(keys, MOVEMENT_KEY, "left_semi")
+    return C.movement_columns(C.distinct_movements(published))
+
+
+def stream_withdraw_locations(spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None) -> DataFrame:
+    """Apply the change feed under ``root`` as a stream, then return every fix id it withdrew.
+
+    ``out`` works as for :func:`stream_publish_locations`.
+    """
+    out = out or work_dir(spark, "stream_withdrawals")
+    store = _store(spark, root, out, ["published_locations", "location_ledger"])
+    sink = withdraw_locations(store, read_table(spark, root, "boundaries"))
+    run_stream(source_stream(spark, root, "location_changes", LOCATION_CHANGES, files_per_batch), sink, f"{out}/checkpoint")
+    return C.untracked(read_table(spark, root, "location_ledger"), store.read("location_ledger"), FIX_KEY)
