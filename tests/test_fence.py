@@ -146,3 +146,36 @@ def test_shuffle_join_when_index_is_too_large(spark, monkeypatch):
         for r in with_point_inside(pts, index, F.col("geom.lon"), F.col("geom.lat")).collect()
     }
     assert got == {i: want for i, (_, want) in enumerate(POINT_CASES)}
+
+
+def test_edges_within_the_region_do_not_bound_it(spark):
+    square = lambda x, y, w, h: ring((x, y), (x + w, y), (x + w, y + h), (x, y + h))
+    b = spark.createDataFrame(
+        [
+            ("S", [[square(0, 0, 2, 4)]]),  # two parts that share the edge x = 2
+            ("S", [[square(2, 0, 2, 4)]]),
+            ("H", [[square(0, 0, 9, 9), square(1, 1, 4, 4), square(3, 3, 4, 4)]]),  # overlapping holes
+        ],
+        schemas.BOUNDARIES,
+    )
+    index = build_fence_index(b)
+    points = [("S", 2, 1, True), ("S", 2, 0, False), ("S", 2, 4, False), ("S", 0, 1, False), ("H", 4, 4, False), ("H", 3, 4, False)]
+    points += [("H", 2, 2, False), ("H", 8, 8, True), ("H", 5, 4, False), ("H", 5, 2, False)]
+    rows = [(p, i, point(x, y)) for i, (p, x, y, _) in enumerate(points)]
+    df = spark.createDataFrame(rows, "project_id string, i int, geom struct<lon:double,lat:double>")
+    got = {r["i"]: r["inside"] for r in with_point_inside(df, index, F.col("geom.lon"), F.col("geom.lat")).collect()}
+    assert got == {i: want for i, (*_, want) in enumerate(points)}
+    segments = [
+        ("S", (2, 1, 2, 3), True),  # along the shared edge
+        ("S", (2, 0, 2, 4), True),
+        ("S", (1, 2, 3, 2), True),  # across it
+        ("S", (0, 0, 4, 0), False),  # along the outer edges of both
+        ("S", (2, 3, 2, 5), False),
+        ("H", (0.5, 5, 3, 5), True),  # along one hole's edge, up to the other hole
+        ("H", (0.5, 5, 4, 5), False),  # on along that edge within the other hole
+        ("H", (2, 6, 8, 6), False),
+    ]
+    rows = [(p, i, segment(*xy)) for i, (p, xy, _) in enumerate(segments)]
+    df = spark.createDataFrame(rows, "project_id string, i int, geom array<struct<lon:double,lat:double>>")
+    got = {r["i"]: r["inside"] for r in with_segment_inside(df, index).collect()}
+    assert got == {i: want for i, (*_, want) in enumerate(segments)}

@@ -43,10 +43,6 @@ def make_segment(x1, y1, x2, y2) -> Column:
     return F.when(ok, seg).cast(SEGMENT)
 
 
-def lon_of(point: str | Column) -> Column:
-    return _col(point)["lon"]
-
-
 def lat_of(point: str | Column) -> Column:
     return _col(point)["lat"]
 
@@ -125,3 +121,12 @@ def in_range(point: Column) -> Column:
     return (
         point["lon"].between(-180.0, 180.0) & point["lat"].between(-90.0, 90.0)
     )
+
+
+def segment_geometry_struct(seg: str | Column) -> Column:
+    """The GeoJSON LineString of a segment as a struct; NULL when it or one of its coordinates is NULL."""
+    s = _col(seg)
+    points = [segment_point(s, k) for k in (1, 2)]
+    whole = points[0]["lon"].isNotNull() & points[0]["lat"].isNotNull() & points[1]["lon"].isNotNull() & points[1]["lat"].isNotNull()
+    coordinates = F.array(*(F.array(p["lon"], p["lat"]) for p in points))
+    return F.when(whole, F.struct(F.lit("LineString").alias("type"), coordinates.alias("coordinates")))

@@ -58,13 +58,3 @@ def _huge_label(v: Column) -> Column:
     exponent = F.regexp_extract(sci, r"e\+?(-?[0-9]+)$", 1).cast("int")
     zeros = F.repeat(F.lit("0"), exponent - 5)
     return F.concat(sign, digits, zeros, F.lit(".0"))
-
-
-def with_labels(df, columns=("duration", "distance", "speed"), suffix="_t", only_missing=True):
-    """Fill ``<column><suffix>`` with the label of ``column``; existing labels are kept if asked."""
-    out = {}
-    for c in columns:
-        label = one_decimal_label(c)
-        target = c + suffix
-        out[target] = F.coalesce(F.col(target), label) if only_missing else label
-    return df.withColumns(out)

@@ -22,12 +22,13 @@ Results are three-valued: NULL when the geometry is NULL or the project has no n
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 EDGES_PER_BAND = 8
 MAX_BASE_BANDS = 1 << 14
@@ -45,10 +46,13 @@ MAX_CELLS_ACROSS = 1 << 10
 _MEET_SLACK = 1e-9
 
 INTERIOR, BORDER, EXTERIOR = 2, 1, 0
+# How far beside a point on an edge, in degrees, its surroundings are tested.
+_BESIDE = 1e-10
 
 EDGE = StructType(
     [
         StructField("p", LongType()),
+        StructField("r", IntegerType()),
         StructField("x1", DoubleType()),
         StructField("y1", DoubleType()),
         StructField("x2", DoubleType()),
@@ -81,7 +85,7 @@ class FenceIndex:
     meta: one row per project with a boundary row: ``_f_project``, ``_f_has_shape`` and the
     bounding box, base band height and top level of its edges (NULL when it has no edge).
     bands: ``_f_project``, ``_f_level``, ``_f_band``, ``_f_edges`` (array of edge structs with
-    the part key ``p`` and ends ``x1, y1, x2, y2``).
+    the part key ``p``, the ring ``r`` and ends ``x1, y1, x2, y2``).
     """
 
     meta: DataFrame
@@ -100,7 +104,8 @@ class FenceIndex:
 
 
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
-    """One row per ring edge of every non-null shape: project_id, part key p, x1, y1, x2, y2.
+    """One row per ring edge of every non-null shape: project_id, part key p, ring r (0 is the shell),
+    x1, y1, x2, y2.
 
     Rings that are not closed are closed implicitly. Parts of different rows of one project get
     different keys, so that overlapping parts are treated as a union and not by parity. A repeated
@@ -115,7 +120,7 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
     rings = parts.select(
         "project_id",
         F.xxhash64("shape_hash", "part_no").alias("p"),
-        F.explode("part").alias("ring"),
+        F.posexplode("part").alias("r", "ring"),
     ).where(F.size("ring") >= 2)
     n = F.size("ring")
     closed = F.try_element_at("ring", F.lit(1)) == F.try_element_at("ring", F.lit(-1))
@@ -129,16 +134,17 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
         )
 
     edges = rings.select(
-        "project_id", "p", F.explode(F.transform(F.sequence(F.lit(1), count), edge)).alias("e")
+        "project_id", "p", "r", F.explode(F.transform(F.sequence(F.lit(1), count), edge)).alias("e")
     )
-    return edges.select("project_id", "p", "e.x1", "e.y1", "e.x2", "e.y2")
+    return edges.select("project_id", "p", "r", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
-def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None) -> FenceIndex:
+def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None, tolerance: float = 0.0) -> FenceIndex:
     """Build the band index of ``boundaries`` (project_id, shape).
 
     ``edges`` may be given instead of being derived from the shapes (used for curved-edge
-    variants that bring their own edge rows with the same columns).
+    variants that bring their own edge rows with the same columns). ``tolerance`` is the largest one that
+    the index will be asked for.
     """
     if edges is None:
         edges = boundary_edges(boundaries)
@@ -147,10 +153,10 @@ def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None) ->
     )
     extent = edges.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("_f_edges"),
-        F.min(F.least("x1", "x2")).alias("_f_xmin"),
-        F.max(F.greatest("x1", "x2")).alias("_f_xmax"),
-        F.min(F.least("y1", "y2")).alias("_f_ymin"),
-        F.max(F.greatest("y1", "y2")).alias("_f_ymax"),
+        (F.min(F.least("x1", "x2")) - tolerance).alias("_f_xmin"),
+        (F.max(F.greatest("x1", "x2")) + tolerance).alias("_f_xmax"),
+        (F.min(F.least("y1", "y2")) - tolerance).alias("_f_ymin"),
+        (F.max(F.greatest("y1", "y2")) + tolerance).alias("_f_ymax"),
     )
     base_bands = F.least(
         F.greatest(F.ceil(F.col("_f_edges") / EDGES_PER_BAND), F.lit(1)), F.lit(MAX_BASE_BANDS)
@@ -186,10 +192,11 @@ def build_fence_index(boundaries: DataFrame, edges: DataFrame | None = None) ->
     grid = meta.select("_f_project", "_f_ymin", "_f_h", "_f_top").where(F.col("_f_ymin").isNotNull())
     placed = edges.join(grid, edges["project_id"] == grid["_f_project"])
     lo = F.least("y1", "y2") - F.col("_f_ymin")
-    hi = F.greatest("y1", "y2") - F.col("_f_ymin")
+    # Points just beside a border point are looked at too.
+    hi = F.greatest("y1", "y2") - F.col("_f_ymin") + max(2 * _BESIDE, 4 * tolerance)
     with_level = placed.select(
         "_f_project",
-        F.struct("p", "x1", "y1", "x2", "y2").alias("edge"),
+        F.struct("p", "r", "x1", "y1", "x2", "y2").alias("edge"),
         lo.alias("a"),
         hi.alias("b"),
         "_f_h",
@@ -229,7 +236,7 @@ def _cell_index(edges: DataFrame, meta: DataFrame) -> DataFrame:
     placed = edges.join(grid, edges["project_id"] == grid["_f_project"])
     with_level = placed.select(
         "_f_project",
-        F.struct("p", "x1", "y1", "x2", "y2").alias("edge"),
+        F.struct("p", "r", "x1", "y1", "x2", "y2").alias("edge"),
         (F.least("x1", "x2") - F.col("_f_xmin")).alias("ax"),
         (F.greatest("x1", "x2") - F.col("_f_xmin")).alias("bx"),
         (F.least("y1", "y2") - F.col("_f_ymin")).alias("ay"),
@@ -283,61 +290,87 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def point_class(
-    edges: Column,
-    x: Column,
-    y: Column,
-    skip_parts: Column | None = None,
-) -> Column:
-    """INTERIOR, BORDER or EXTERIOR of a point against the union of the parts in ``edges``.
-
-    ``edges`` must hold every edge whose y-range contains y. A point is interior when it is in
-    the interior of some part (odd crossings of that part's rings, not on one of its edges).
-    ``skip_parts`` lists parts whose interior test is unreliable for this point (the point lies
-    on a piece running along one of their edges); they count as border only.
+def covered(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a point that lies on no edge is in a part: within its shell and within none of its holes.
 
-    Only the edges whose y-range contains y can touch the point or cross its ray, so they are
-    picked out first with a cheap test, and each is then examined once.
+    ``edges`` must hold every edge whose y-range contains y. Each ring is tested by itself, so parts and holes may
+    overlap.
     """
-    level = F.filter(edges, lambda e: (F.least(e["y1"], e["y2"]) <= y) & (y <= F.greatest(e["y1"], e["y2"])))
-    flags = F.transform(
-        level,
-        lambda e: F.struct(
-            e["p"].alias("p"), _on_edge(e, x, y).alias("on"), _ray_crossing(e, x, y).alias("cr")
-        ),
+    crossed = F.transform(
+        F.filter(edges, lambda e: _ray_crossing(e, x, y)), lambda e: F.struct(e["p"].alias("p"), e["r"].alias("r"))
     )
 
-    def classify(fl: Column) -> Column:
-        parts = F.array_distinct(F.transform(fl, lambda f: f["p"]))
+    def around(rings: Column) -> Column:
+        """Of the crossed rings, those that the point is within."""
+        return F.filter(F.array_distinct(rings), lambda k: F.size(F.filter(rings, lambda j: j == k)) % 2 == 1)
 
-        def interior_of(q: Column) -> Column:
-            test = ~F.exists(fl, lambda f: (f["p"] == q) & f["on"]) & (
-                F.size(F.filter(fl, lambda f: (f["p"] == q) & f["cr"])) % 2 == 1
-            )
-            if skip_parts is not None:
-                test = ~F.array_contains(skip_parts, q) & test
-            return test
-
-        interior = F.exists(parts, interior_of)
-        border = F.exists(fl, lambda f: f["on"])
-        if skip_parts is not None:
-            border = border | (F.size(skip_parts) > 0)
-        return (
-            F.when(interior, F.lit(INTERIOR))
-            .when(border, F.lit(BORDER))
-            .otherwise(F.lit(EXTERIOR))
+    def within(rings: Column) -> Column:
+        in_hole = lambda k: F.exists(rings, lambda j: (j["p"] == k["p"]) & (j["r"] > 0))
+        return F.exists(rings, lambda k: (k["r"] == 0) & ~in_hole(k))
+
+    return _let(crossed, lambda rings: _let(around(rings), within))
+
+
+def _class_of(sides: Column) -> Column:
+    """Class of a border point from whether the region covers the sides next to it."""
+    return (
+        F.when(F.forall(sides, lambda s: s), F.lit(INTERIOR))
+        .when(F.exists(sides, lambda s: s), F.lit(BORDER))
+        .otherwise(F.lit(EXTERIOR))
+    )
+
+
+def point_class(edges: Column, x: Column, y: Column) -> Column:
+    """INTERIOR, BORDER or EXTERIOR of a point against the union of the parts in ``edges``.
+
+    ``edges`` must hold every edge whose y-range contains y. Around a point on edges, each sector between
+    the directions in which they leave it is in the region or not: the point is interior when all are, as on an
+    edge that two parts share, and exterior when none is, as on a hole's edge within another hole.
+    """
+
+    def leaving(e: Column) -> Column:
+        ends = F.array(F.struct(e["x1"].alias("x"), e["y1"].alias("y")), F.struct(e["x2"].alias("x"), e["y2"].alias("y")))
+        return F.transform(
+            F.filter(ends, lambda q: (q["x"] != x) | (q["y"] != y)), lambda q: F.atan2(q["y"] - y, q["x"] - x)
         )
 
-    return _let(flags, classify)
+    def sectors(angles: Column) -> Column:
+        def covers(angle: Column, i: Column) -> Column:
+            after = F.coalesce(F.get(angles, i + 1), F.get(angles, F.lit(0)) + 2 * math.pi)
+            return _let((angle + after) / 2, lambda m: covered(edges, x + _BESIDE * F.cos(m), y + _BESIDE * F.sin(m)))
+
+        return _class_of(F.transform(angles, covers))
+
+    def classify(touching: Column) -> Column:
+        inside = F.when(covered(edges, x, y), F.lit(INTERIOR)).otherwise(F.lit(EXTERIOR))
+        around = _let(F.array_sort(F.array_distinct(F.flatten(F.transform(touching, leaving)))), sectors)
+        return F.when(F.size(touching) == 0, inside).otherwise(around)
+
+    return _let(F.filter(edges, lambda e: _on_edge(e, x, y)), classify)
+
+
+def _near_class(edges: Column, x: Column, y: Column, tolerance: float) -> Column:
+    """As ``point_class``, where a point within ``tolerance`` of an edge counts as on it."""
+
+    def near(e: Column) -> Column:
+        sx, sy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        along = F.coalesce(F.try_divide((x - e["x1"]) * sx + (y - e["y1"]) * sy, sx * sx + sy * sy), F.lit(0.0))
+        along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+        return F.hypot(x - e["x1"] - along * sx, y - e["y1"] - along * sy) <= tolerance
+
+    turns = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: k * (math.pi / 4))
+    around = F.forall(turns, lambda a: covered(edges, x + 2 * tolerance * F.cos(a), y + 2 * tolerance * F.sin(a)))
+    inside = F.when(covered(edges, x, y), F.lit(INTERIOR)).otherwise(F.lit(EXTERIOR))
+    return F.when(F.exists(edges, near), F.when(around, F.lit(INTERIOR)).otherwise(F.lit(BORDER))).otherwise(inside)
 
 
 @_built_once
-def _segment_stage_columns() -> list[dict[str, Column]]:
+def _segment_stage_columns(tolerance: float) -> list[dict[str, Column]]:
     """Columns, in dependency order, that test segments of rows with ``_f_active`` set.
 
     The segment runs from (_f_px, _f_py) to (_f_qx, _f_qy); ``_f_sedges`` must hold every edge
     whose y-range meets the segment's. The segment is cut at every point where it meets an edge;
-    pieces that run along an edge are border; every other piece is classified by its midpoint.
+    a piece that runs along an edge is classified by its two sides, every other piece by its midpoint.
     ``_f_full`` is true when the segment lies in the closed region and meets its interior. Each
     intermediate array (edges near the segment, cut positions, runs along edges, piece
     classes) is a column of its own, so it is computed once per row.
@@ -351,10 +384,10 @@ def _segment_stage_columns() -> list[dict[str, Column]]:
 
     def near(e: Column) -> Column:
         return (
-            (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]))
-            & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx))
-            & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]))
-            & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy))
+            (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]) + tolerance)
+            & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx) + tolerance)
+            & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]) + tolerance)
+            & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy) + tolerance)
         )
 
     def cuts_of(e: Column) -> Column:
@@ -372,6 +405,12 @@ def _segment_stage_columns() -> list[dict[str, Column]]:
         tb = F.try_divide((e["x2"] - px) * rx + (e["y2"] - py) * ry, rr)
         collinear = (denom == 0) & ((ax * ry - ay * rx) == 0)
         empty = F.array().cast("array<double>")
+        if tolerance:
+            # Ends of the edge that the segment passes, too: it may run along the edge without being parallel.
+            limit = tolerance * F.sqrt(rr)
+            close = lambda x, y: F.abs((x - px) * ry - (y - py) * rx) <= limit
+            ends = F.array(F.when(close(e["x1"], e["y1"]), ta), F.when(close(e["x2"], e["y2"]), tb), F.when(crossing, t))
+            return F.filter(ends, lambda at: at.isNotNull())
         return F.when(denom != 0, F.when(crossing, F.array(t)).otherwise(empty)).when(
             collinear, F.array(ta, tb)
         ).otherwise(empty)
@@ -386,9 +425,7 @@ def _segment_stage_columns() -> list[dict[str, Column]]:
         tb = F.try_divide((e["x2"] - px) * rx + (e["y2"] - py) * ry, rr)
         lo = F.greatest(F.least(ta, tb), F.lit(0.0))
         hi = F.least(F.greatest(ta, tb), F.lit(1.0))
-        return F.struct(
-            lo.alias("lo"), hi.alias("hi"), e["p"].alias("p"), (collinear & (lo < hi)).alias("ok")
-        )
+        return F.struct(lo.alias("lo"), hi.alias("hi"), (collinear & (lo < hi)).alias("ok"))
 
     clipped = F.transform(
         F.filter(
@@ -407,17 +444,25 @@ def _segment_stage_columns() -> list[dict[str, Column]]:
         lambda i: (F.element_at(cuts, i) + F.element_at(cuts, i - 1)) / 2,
     )
 
+    length = F.sqrt(rr)
+
     def piece_class(tm: Column) -> Column:
-        along = F.transform(
-            F.filter(spans, lambda s: (s["lo"] <= tm) & (tm <= s["hi"])), lambda s: s["p"]
+        x, y = px + tm * rx, py + tm * ry
+        if tolerance:
+            return _near_class(e_all, x, y, tolerance)
+        along = F.exists(spans, lambda s: (s["lo"] <= tm) & (tm <= s["hi"]))
+        beside = F.transform(
+            F.array(F.lit(_BESIDE), F.lit(-_BESIDE)), lambda d: covered(e_all, x - d * F.try_divide(ry, length), y + d * F.try_divide(rx, length))
         )
-        return point_class(e_all, px + tm * rx, py + tm * ry, along)
+        inside = F.when(covered(e_all, x, y), F.lit(INTERIOR)).otherwise(F.lit(EXTERIOR))
+        return F.when(along, _class_of(beside)).otherwise(inside)
 
     classes = F.col("_f_classes")
     as_segment = ~F.exists(classes, lambda c: c == EXTERIOR) & F.exists(
         classes, lambda c: c == INTERIOR
     )
     active = F.col("_f_active")
+    as_point = _near_class(e_all, px, py, tolerance) if tolerance else F.col("_f_pclass")
     return [
         {"_f_hits": F.when(active, F.filter(e_all, near))},
         {
@@ -429,7 +474,7 @@ def _segment_stage_columns() -> list[dict[str, Column]]:
         {"_f_classes": F.transform(mids, piece_class)},
         {
             "_f_full": F.when(
-                active, F.when(rr == 0, F.col("_f_pclass") == INTERIOR).otherwise(as_segment)
+                active, F.when(rr == 0, as_point == INTERIOR).otherwise(as_segment)
             )
         },
     ]
@@ -546,7 +591,7 @@ def _point_columns() -> tuple[Column, Column, Column]:
     return boxed, band, inside
 
 
-def _meets(e: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
+def _meets(e: Column, px: Column, py: Column, qx: Column, qy: Column, slack: float) -> Column:
     """The closed segment P-Q and the edge may meet (true also when too close to tell)."""
     rx, ry = qx - px, qy - py
     sx, sy = e["x2"] - e["x1"], e["y2"] - e["y1"]
@@ -560,15 +605,15 @@ def _meets(e: Column, px: Column, py: Column, qx: Column, qy: Column) -> Column:
 
     def apart(a: Column, b: Column) -> Column:
         return F.coalesce(
-            ((a > _MEET_SLACK) & (b > _MEET_SLACK)) | ((a < -_MEET_SLACK) & (b < -_MEET_SLACK)),
+            ((a > slack) & (b > slack)) | ((a < -slack) & (b < -slack)),
             F.lit(False),
         )
 
     boxes = (
-        (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]) + _MEET_SLACK)
-        & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx) + _MEET_SLACK)
-        & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]) + _MEET_SLACK)
-        & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy) + _MEET_SLACK)
+        (F.least(px, qx) <= F.greatest(e["x1"], e["x2"]) + slack)
+        & (F.least(e["x1"], e["x2"]) <= F.greatest(px, qx) + slack)
+        & (F.least(py, qy) <= F.greatest(e["y1"], e["y2"]) + slack)
+        & (F.least(e["y1"], e["y2"]) <= F.greatest(py, qy) + slack)
     )
     return boxes & ~apart(d1, d2) & ~apart(d3, d4)
 
@@ -579,11 +624,13 @@ def with_segment_inside(
     geom: str = "geom",
     out: str = "inside",
     restricted: str | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Add ``out``: whether the two-point segment ``geom`` lies wholly inside its project's region.
 
     True when no point of the segment is outside the closed region and some point is interior;
-    NULL when the segment or one of its points is NULL, or the project has no non-null shape.
+    NULL when the segment or one of its points is NULL, or the project has no non-null shape. Points
+    within ``tolerance`` of the border count as on it; the index must have been built for that much.
     """
     g = F.col(geom)
     a, b = F.try_element_at(g, F.lit(1)), F.try_element_at(g, F.lit(2))
@@ -597,7 +644,7 @@ def with_segment_inside(
         }
     )
     base = _attach_meta(base, index)
-    screen, touch, key = _segment_columns()
+    screen, touch, key = _segment_columns(tolerance)
     keyed = base.withColumns(screen)
     cells = index.cell_side()
     screened = keyed.join(
@@ -611,7 +658,7 @@ def with_segment_inside(
     screened = screened.withColumns(touch)
     banded = _attach_band(screened, index, key["level"], key["band"])
     staged = banded.withColumns(key["edges"])
-    for columns in _segment_stage_columns():
+    for columns in _segment_stage_columns(tolerance):
         staged = staged.withColumns(columns)
     extra = {out: key["inside"]}
     if restricted:
@@ -640,7 +687,7 @@ def with_segment_inside(
 
 
 @_built_once
-def _segment_columns() -> tuple[dict, dict, dict]:
+def _segment_columns(tolerance: float) -> tuple[dict, dict, dict]:
     """Screening keys, the touch test, and the band keys, edges and result of segment tests."""
     px, py, qx, qy = (F.col(c) for c in ("_f_px", "_f_py", "_f_qx", "_f_qy"))
     g_ok = (F.col("_f_glen") >= 2) & px.isNotNull() & py.isNotNull() & qx.isNotNull() & qy.isNotNull()
@@ -663,7 +710,7 @@ def _segment_columns() -> tuple[dict, dict, dict]:
         "_f_qcy": F.when(boxed, F.floor((F.least(py, qy) - F.col("_f_ymin")) / csize)),
     }
     near = F.coalesce(F.col("_f_cedges"), F.array().cast(EDGES))
-    touch = {"_f_touch": F.exists(near, lambda e: _meets(e, px, py, qx, qy))}
+    touch = {"_f_touch": F.exists(near, lambda e: _meets(e, px, py, qx, qy, max(_MEET_SLACK, 4 * tolerance)))}
 
     # A segment that meets no edge lies in one face: its start point decides, with the edges of
     # the level-0 band. Otherwise take the band of the segment's height and cut it into pieces.

@@ -11,6 +11,7 @@ from trailgate.functions.geometry import (
     point_geojson,
     point_geometry_struct,
     segment_geojson,
+    segment_geometry_struct,
     segment_wkt,
 )
 from trailgate.functions.timestamps import iso_text
@@ -54,6 +55,28 @@ def location_features(published_locations: DataFrame) -> DataFrame:
     )
 
 
+def movement_features(published_movements: DataFrame) -> DataFrame:
+    """Every published movement as a GeoJSON Feature text with its measures and labels, keyed by row_id.
+
+    JSON has no number for NaN and infinity; such a measure is null.
+    """
+    finite = lambda c: F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.col(c)).alias(c)
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        segment_geometry_struct("geom").alias("geometry"),
+        F.struct(
+            "project_id",
+            "animal_id",
+            *(iso_text(c).alias(c) for c in ("start_date", "end_date")),
+            *(finite(c) for c in ("duration", "distance", "speed")),
+            "duration_t",
+            "distance_t",
+            "speed_t",
+        ).alias("properties"),
+    )
+    return published_movements.select("row_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+
+
 def write_features(features: DataFrame, path: str) -> None:
     """Write features as newline-delimited GeoJSON text files (one Feature per line)."""
     features.select("feature").write.mode("errorifexists").text(path)

@@ -36,6 +36,13 @@ def export_locations_geojson(spark: SparkSession, root: str) -> DataFrame:
     return features
 
 
+def export_movements_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """Every published movement as a GeoJSON Feature."""
+    features = R.movement_features(Snapshot(spark, root).published_movements)
+    R.write_features(features, f"{work_dir(spark, 'export')}/movements.geojsonl")
+    return features
+
+
 def export_movements_wkt(spark: SparkSession, root: str) -> DataFrame:
     """Every source movement's segment as WKT."""
     return R.movement_wkt(Snapshot(spark, root).movements)

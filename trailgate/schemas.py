@@ -150,7 +150,6 @@ TABLES: dict[str, StructType] = {
     "movement_ledger": MOVEMENT_LEDGER,
     "published_locations": PUBLISHED_LOCATIONS,
     "published_movements": PUBLISHED_MOVEMENTS,
-    "withheld_movements": MOVEMENT_LEDGER,
     "location_changes": LOCATION_CHANGES,
     "movement_fixes": MOVEMENT_FIXES,
     "boundary_history": BOUNDARY_HISTORY,
@@ -160,6 +159,8 @@ TABLES: dict[str, StructType] = {
 }
 
 STATE_TABLES = ["published_locations", "published_movements", "location_ledger", "movement_ledger"]
+# What a state store keeps: these, and the keys of movements that must not be published again.
+STATE_SCHEMAS = {**{t: TABLES[t] for t in STATE_TABLES}, "withheld_movements": MOVEMENT_LEDGER}
 
 # Columns the published tables must not leave empty, as their DDL declares them NOT NULL.
 PUBLISHED_REQUIRED = {
@@ -192,6 +193,7 @@ __all__ = [
     "PUBLISHED_REQUIRED",
     "SEGMENT",
     "SRID",
+    "STATE_SCHEMAS",
     "STATE_TABLES",
     "TABLES",
 ]
