@@ -232,76 +232,63 @@ def _edits(a, b):
     return row[-1]
 
 
-def test_edit_distance_and_segments(spark):
-    pick = random.Random(6)
-    word = lambda: "".join(pick.choices("abé", k=pick.randint(4, 9)))
-    pairs = spark.createDataFrame([(word(), word()) for _ in range(400)], "a string, b string")
-    for edits in (1, 2):
-        shared = F.arrays_overlap(line_dedup.segment_keys(F.col("a"), edits), line_dedup.probe_keys(F.col("b"), edits))
-        near = line_dedup.within_edits(F.col("a"), F.col("b"), edits)
-        for a, b, is_near, is_met in pairs.select("a", "b", near, shared).collect():
-            assert is_near == (_edits(a, b) <= edits)
-            assert is_met or not is_near or len(a) > len(b)
-
-
-def test_edits_far_apart_in_long_lines(spark):
-    pick = random.Random(7)
-    pairs = []
-    for edits in [0, 1, 2, 2, 3, 3] * 10:
-        line = "".join(pick.choices("abcdé ", k=pick.randint(60, 150)))
-        other = list(line)
-        for _ in range(edits):
-            at = pick.randrange(len(other))
-            other[at : at + pick.randint(0, 1)] = pick.choice(["", "x", "a"])
-        pairs.append((line, "".join(other)))
-    near = line_dedup.within_edits(F.col("a"), F.col("b"), 2)
-    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", near).collect()
-    assert {is_near for _, _, is_near in rows} == {True, False}
-    assert all(is_near == (_edits(a, b) <= 2) for a, b, is_near in rows)
-
-
-def test_no_near_pair_is_lost_in_a_crowd(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "CROWD", 2)
-    pick = random.Random(8)
-    base = "".join(pick.choices("abcdé ", k=90))
-    lines = [base]
-    for edits in [1, 1, 2, 2, 3, 6] * 12:
-        other = list(pick.choice(lines))
-        for _ in range(edits):
-            at = pick.randrange(len(other))
-            other[at : at + pick.randint(0, 1)] = pick.choice(["", "x", "a"])
-        lines.append("".join(other))
-    lines = sorted(set(lines))
-    frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
-    found = {tuple(row) for row in line_dedup.candidate_lines(frame, 2).collect()}
-    near = {(a, b) for b in range(len(lines)) for a in range(b) if _edits(lines[a], lines[b]) <= 2}
-    assert len(near) > 30 and near <= found
+def _changed(pick, words, edits):
+    """The words with so many of them replaced, left out or added."""
+    other = list(words)
+    for _ in range(edits):
+        at = pick.randrange(len(other) + 1)
+        other[at : at + pick.randint(0, 1)] = pick.choice([[], ["x"], ["new"], ["é", "y"][:1]])
+    return other
 
 
-def test_edit_limit_grows_with_the_line(spark):
+def test_word_edits_equal_plain_distance(spark):
+    pick = random.Random(6)
+    pairs = []
+    for limit in (1, 2, 5, 30):
+        for edits in (0, 1, limit, limit, limit + 1, 2 * limit + 3) * 4:
+            words = pick.choices(["a", "b", "é", "d d"], k=pick.randint(1, 3 * limit + 8))
+            pairs.append((words, _changed(pick, words, edits), limit))
+    code = lambda c: F.transform(c, lambda w: F.xxhash64(w))
+    near = line_dedup.within_edits(code(F.col("a")), code(F.col("b")), F.col("n"))
+    rows = spark.createDataFrame(pairs, "a array<string>, b array<string>, n int").select("a", "b", "n", near).collect()
+    assert {r[3] for r in rows} == {True, False}
+    assert all(is_near == (_edits(a, b) <= n) for a, b, n, is_near in rows)
+
+
+def test_near_equal_lines_of_any_length_are_found(spark):
     pick = random.Random(9)
     lines = []
-    for length in [57, 60, 79, 120, 174, 180, 233, 400] * 4:
-        line = "".join(pick.choices("abcdefghé ", k=length))
-        lines.append(line)
-        for edits in (length // 20, length // 20 + 3):
-            other = list(line)
-            for n in range(edits):  # evenly spaced, which leaves the shortest stretches
-                at = (n + 1) * length // (edits + 1)
-                other[at] = pick.choice(["", "x"])
-            lines.append("".join(other))
+    for length in [9, 10, 13, 14, 19, 20, 27, 28, 39, 40, 59, 60, 61, 119, 120, 240, 619, 620, 900]:
+        for spread in range(3):
+            words = [f"w{pick.randrange(400)}" for _ in range(length)]
+            lines.append(words)
+            edits = line_dedup.edits_allowed(length)
+            if spread:  # evenly spaced, which leaves the shortest stretches, with words added or left out on one side
+                other = list(words)
+                for n in range(edits, 0, -1):
+                    at = n * length // (edits + 1)
+                    other[at : at + 1] = [] if spread == 1 else ["more", other[at]]
+                lines.append(other)
+            lines += [_changed(pick, words, edits), _changed(pick, words, 2 * edits + 1)]
+    # Many variants of one line, and lines that share only their start and end with others.
+    base = [f"v{n}" for n in range(45)]
+    lines += [_changed(pick, base, 1 + n % 3) for n in range(40)]
+    lines += [base[:15] + [f"u{n}_{k}" for k in range(15)] + base[30:] for n in range(20)]
+    lines = [" ".join(words) for words in {tuple(words): words for words in lines}.values()]
     frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
-    roots = {r["node"]: r["root"] for r in connected_components(line_dedup.near_equal_long_lines(frame)).collect()}
-    near = [
-        (a, b)
-        for a, b in combinations(range(len(lines)), 2)
-        if (longer := max(len(lines[a]), len(lines[b]))) >= 60
-        and a // 3 == b // 3
-        and _edits(lines[a], lines[b]) <= longer // 20
-    ]
-    assert len(near) > 20
-    want = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(near, "a long, b long")).collect()}
-    assert roots == want
+    split = [line.split() for line in lines]
+    near = []
+    for a, b in combinations(range(len(lines)), 2):
+        longer = max(len(split[a]), len(split[b]))
+        limit = line_dedup.edits_allowed(longer)
+        # Lines this far apart in their words are no candidates for the slow plain distance.
+        apart = sum((Counter(split[a]) - Counter(split[b])).values())
+        if longer >= line_dedup.LEAST_NEAR and apart <= limit and _edits(split[a], split[b]) <= limit:
+            near.append((a, b))
+    assert len(near) > 100
+    found = connected_components(line_dedup.near_equal_lines(frame)).collect()
+    want = connected_components(spark.createDataFrame(near, "a long, b long")).collect()
+    assert {tuple(r) for r in found} == {tuple(r) for r in want}
 
 
 def test_repeated_lines_are_cut(spark):

@@ -1,250 +1,134 @@
-"""Remove lines that repeat, exactly or up to a few edits, across and within documents.
+"""Remove lines that repeat, exactly or up to a few words, across and within documents.
 
 Of each group of like lines the first occurrence stays, by document id and place; the others are cut out of
-their documents. Lines of fewer than ``LEAST_EXACT`` characters are left alone, as short lines repeat by chance,
-and lines of fewer than ``LEAST_NEAR`` only go when they are equal. Two lines are near-equal within ``MAX_EDITS`` edits,
-or one edit for every ``LETTERS_AN_EDIT`` characters of the longer one if that is more.
-
-Near-equal lines of up to ``LEAST_LONG`` characters are found by a segment-partition join. A line is cut into one segment more than the
-edits allowed, so at least one segment of it survives unchanged in any line within that distance. Every
-line is indexed by its segments and its length, and looks up, for each length in reach, the few substrings where
-such a segment can lie. Where many lines share a segment, as variants of one text do, they are told apart by
-finer segments, of which all but the edits allowed must agree. Candidates are verified with a bit-parallel automaton that keeps only the diagonals
-within the allowed distance, one small integer for each number of edits.
-
-Longer lines may differ in so many places that their segments would have to be looked up at too many shifts. But edits
-that are at least so far apart on average leave a stretch of some length unchanged, wherever it moves. Of every
-window of that length the part with the smallest hash is a key, so lines with a common stretch share a key. Lines
-under one key are first compared with one of them, and then only with those to which no chain of near-equal lines
+their documents. Lines of fewer than ``LEAST_EXACT`` characters are left alone, as short lines repeat by chance.
+Lines are near-equal when few words have to be replaced, added or left out to turn one into the other: one for every
+``WORDS_AN_EDIT`` words of the longer line, at least one and at most ``MAX_EDITS``. Lines of fewer than ``LEAST_NEAR`` words
+only go when they are equal.
+
+Near-equal lines are found by a segment-partition join. A line is cut into one segment more than the
+edits allowed, so at least one segment survives unchanged in any line within that distance. Segments have the same size in all lines
+of a range of lengths; the first half of them is counted from the start of a line and the rest from its end. Of the segments
+that survive, one has moved no further than there are segments between it and its end of the line.
+So each line is indexed by its segments, and looks up only as many words to either side of each. Candidates are verified with
+a bit-parallel automaton that keeps only the diagonals within the allowed distance.
+
+Lines under one key are first compared with one of them, and then only with those to which no chain of near-equal lines
 leads yet, so a large group of variants of one text is not compared pair by pair.
 
-Equal lines are one entry of the index, however often they occur. Lines are known by the hash of their
+Equal lines are one entry of the index, however often they occur. Lines and words are known by 64-bit hashes of their
 text; texts themselves are read again only for candidates. Documents keep all their columns. A null text stays null.
-Documents with equal id and text get the same answer, and count as one document.
+Documents with equal id and text get the same answer, and count as one document. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from itertools import combinations, product
-from math import comb, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgate.llm.components import connected_components
+from trailgate.llm.expressions import once, words_of
 from trailgate.llm.storage import SMALL_ROWS, broadcast_if_small, materialise
 
-MAX_EDITS = 2
 LEAST_EXACT = 10
-LEAST_NEAR = 40
-LETTERS_AN_EDIT = 20
-#: From this length on a line may have more than MAX_EDITS edits.
-LEAST_LONG = LETTERS_AN_EDIT * (MAX_EDITS + 1)
-#: Parts in a window, of which one is a key.
-WINDOW = 6
-ENDS = 16
-#: Lines under one key from which on they are told apart by finer segments, and how much finer each time.
-CROWD = 16
-FINER = (1, 2, 3)
-_LONGEST = 2**31 - 1
-_PLACE_BITS = 24
-#: Lengths from which on near-equal lines are sure to share a longer stretch.
-STRETCH_LENGTHS = (LEAST_LONG, 9 * LETTERS_AN_EDIT)
-
-
-def _start(length: Column, number: int, pieces: int) -> Column:
-    """Characters before a segment of a line of ``length`` characters cut into ``pieces``; later ones are longer."""
-    base, longer = F.floor(length / pieces).cast("int"), (length % pieces).cast("int")
-    return base * number + F.greatest(F.lit(0), longer - (pieces - number))
-
-
-def _keys(line: Column, edits: int, pieces: int, shorter: int) -> tuple[list[Column], list[Column]]:
-    """Hashes of all but ``edits`` of the segments that a line ``shorter`` by so many characters would have here.
-
-    First those of segments in their own places, then those of places to which edits can shift them: by at most the
-    number of segments left out before, with what is left out after making up the rest of the difference in length.
-    """
-    length = F.length(line) - shorter
-    starts = [_start(length, number, pieces) for number in range(pieces + 1)]
-    still, moved = [], []
-    for number, out in enumerate(combinations(range(pieces), edits)):
-        stretches, shifts = [], []
-        for before, (first, end) in enumerate(zip((0, *(x + 1 for x in out)), (*out, pieces))):
-            if first < end:
-                after = edits - before
-                stretches.append((starts[first] + 1, starts[end] - starts[first]))
-                shifts.append(range(max(-before, shorter - after), min(before, shorter + after) + 1))
-        for shift in product(*shifts):
-            texts = [F.substring(line, start + by if by else start, size) for (start, size), by in zip(stretches, shift)]
-            (moved if any(shift) else still).append(F.xxhash64(length, F.lit(number), *texts))
-    return still, moved
-
+LEAST_NEAR = 10
+WORDS_AN_EDIT = 20
+#: As many as the automaton has diagonals for.
+MAX_EDITS = 30
 
-def segment_keys(line: Column, edits: int, pieces: int | None = None) -> Column:
-    """Hashes under which a line is indexed: its length, and which segments are kept with their text."""
-    return F.array(*_keys(line, edits, pieces or edits + 1, 0)[0])
 
+def edits_allowed(words: int) -> int:
+    """Edits up to which a line is near-equal to one of so many words that is no shorter."""
+    return min(max(words // WORDS_AN_EDIT, 1), MAX_EDITS)
 
-def probe_keys(line: Column, edits: int, pieces: int | None = None) -> Column:
-    """Hashes of what a line of equal or smaller length within ``edits`` can share; the line's own index keys come first."""
-    return F.array(*(key for n in range(edits + 1) for part in _keys(line, edits, pieces or edits + 1, n) for key in part))
 
+#: Shortest longer line of each range of lengths; all of a range allow the same number of edits.
+RANGES = (LEAST_NEAR, 14, 20, 28, *range(2 * WORDS_AN_EDIT, (MAX_EDITS + 1) * WORDS_AN_EDIT, WORDS_AN_EDIT))
 
-def _reached(a: Column, b: Column, edits: int) -> Column:
-    """Bit d says that ``a`` and the first length(a) + edits - d characters of ``b`` are within ``edits`` edits.
 
-    The state has such an integer for each number of edits up to the limit; all of ``a`` is read.
-    """
-    band = 2 * edits + 1
-    padded = F.concat(F.array_repeat(F.lit(""), edits), F.split(b, ""), F.array_repeat(F.lit(""), band))
+def word_codes(line: Column) -> Column:
+    return F.transform(words_of(line), lambda word: F.xxhash64(word))
 
-    def equal_letters(texts: Column) -> Column:
-        """For each letter of ``a``, the diagonals of the band on which ``b`` has the same."""
 
-        def compare(letter: Column, at: Column) -> Column:
-            near = F.slice(texts["b"], at + 1, band)
-            return F.aggregate(near, F.lit(0), lambda bits, other: bits * 2 + (other == letter).cast("int"))
+def _ranges_of(words: Column) -> Column:
+    """The ranges that a line belongs to: its own, and the next if a line there can be near-equal to it."""
+    every = []
+    for least, end in zip(RANGES, (*RANGES[1:], 2**31 - 1)):
+        edits = edits_allowed(least)
+        size = (least - edits) // (edits + 1)
+        every.append(F.struct(*(F.lit(v).alias(n) for v, n in ((least - edits, "least"), (end, "end"), (edits, "edits"), (size, "size")))))
+    return F.filter(F.array(*every), lambda r: (r["least"] <= words) & (words < r["end"]))
 
-        return F.transform(texts["a"], compare)
 
-    def step(state: Column, equal: Column) -> Column:
-        rows = [state["e0"].bitwiseAND(equal)]
-        for e in range(1, edits + 1):
-            before = state[f"e{e - 1}"]
-            # A replaced letter stays on its diagonal; one only in a moves to the next lower, only in b to the next higher.
-            changed = before.bitwiseOR(F.shiftleft(before, 1)).bitwiseOR(F.shiftright(rows[-1], 1))
-            rows.append(state[f"e{e}"].bitwiseAND(equal).bitwiseOR(changed).bitwiseAND(F.lit((1 << band) - 1)))
-        return F.struct(*(row.alias(f"e{e}") for e, row in enumerate(rows)))
+def segment_keys(codes: Column) -> Column:
+    """Keys of a line given by its words' codes: structs of key, edits of the range, and whether it is an index entry.
 
-    # The lowest diagonal is the highest bit, as equal letters are read in that order.
-    opened = [F.lit(sum(1 << (edits - j) for j in range(e + 1))).alias(f"e{e}") for e in range(edits + 1)]
-    # Both texts are split once, as elements of an array, and not again for every letter.
-    texts = F.array(F.struct(F.split(a, "").alias("a"), padded.alias("b")))
-    equal = F.flatten(F.transform(texts, equal_letters))
-    return F.aggregate(equal, F.struct(*opened), step, lambda s: s[f"e{edits}"])
+    Index entries are the line's segments in their own places; the others are where a partner's may have moved.
+    """
 
+    def of_segment(r: Column, at: Column) -> Column:
+        from_end = r["edits"] - at
+        left = at <= from_end
+        moved = F.least(at, from_end)
+        start = F.when(left, at * r["size"]).otherwise(F.size(codes) - (from_end + 1) * r["size"])
+        shifts = F.filter(
+            F.sequence(-moved, moved), lambda by: (start + by >= 0) & (start + by + r["size"] <= F.size(codes))
+        )
 
-def _past_common_start(texts: Column) -> Column:
-    """Both texts ``a`` and ``b`` without the start they share, and reversed.
+        def key(by: Column) -> Column:
+            words = F.slice(codes, start + by + 1, r["size"])
+            return F.struct(F.xxhash64(r["least"], at, words).alias("key"), r["edits"].alias("edits"), (by == 0).alias("indexed"))
 
-    Ever smaller powers of two are cut off where both texts agree, which takes few steps at any length.
-    """
+        return F.transform(shifts, key)
 
-    def cut(rest: Column, size: Column) -> Column:
-        same = F.substring(rest["a"], 1, size) == F.substring(rest["b"], 1, size)
-        shorter = F.struct(*(F.substring(rest[x], size + 1, F.lit(_LONGEST)).alias(x) for x in "ab"))
-        return F.when((size <= F.octet_length(rest["a"])) & same, shorter).otherwise(rest)
+    def of_range(r: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(0), r["edits"]), lambda at: of_segment(r, at)))
 
-    sizes = F.array(*(F.lit(1 << n) for n in range(30, -1, -1)))
-    return F.aggregate(sizes, texts, cut, lambda rest: F.struct(*(F.reverse(rest[x]).alias(x) for x in "ab")))
+    return F.flatten(F.transform(_ranges_of(F.size(codes)), of_range))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two texts is at most ``edits``.
+def within_edits(a: Column, b: Column, edits: Column) -> Column:
+    """Whether two arrays are within ``edits`` (30 at most) replaced, added or left out elements.
 
-    What both share at their ends is cut off, which leaves the distance as it is. The rest then begins and ends
-    with a difference, so most texts further apart have no diagonal left after a few letters from either end.
+    For each number of edits, bit d of an integer says that the elements of ``a`` read so far and as many of ``b``, plus
+    ``edits`` - d, are within that number.
     """
+    band = 2 * edits + 1
+    # The functions of this name take plain numbers only.
+    up, down = (lambda bits, by, name=name: F.call_function(name, bits, by) for name in ("shiftleft", "shiftright"))
+    ones = lambda count: up(F.lit(1).cast("long"), count) - 1
+    whole = ones(band)
+    none = F.lit(None).cast("long")
 
-    def near(rest: Column) -> Column:
-        a, b = rest["a"], rest["b"]
-        starts, stops = (
-            _reached(F.substring(x, 1, ENDS), F.substring(y, 1, ENDS + edits), edits) != 0
-            for x, y in ((a, b), (F.reverse(a), F.reverse(b)))
-        )
-        diagonal = F.length(a) - F.length(b) + edits
-        whole = F.getbit(_reached(a, b, edits), diagonal) == 1
-        too_long = F.abs(diagonal - edits) > edits
-        # With nothing left of a, the distance is the length of b.
-        return F.when(too_long, False).when(a == "", True).when(~starts, False).when(~stops, False).otherwise(whole)
-
-    # The rest is an element of an array, so that it is computed once.
-    texts = F.struct(a.alias("a"), b.alias("b"))
-    return F.exists(F.array(_past_common_start(_past_common_start(texts))), near)
+    def equal(padded: Column) -> Column:
+        """For each element of ``a``, the diagonals on which ``b`` has the same; the lowest is the highest bit."""
 
+        def compare(code: Column, at: Column) -> Column:
+            near = F.slice(padded, at + 1, band)
+            return F.aggregate(near, F.lit(0).cast("long"), lambda bits, other: bits * 2 + F.coalesce((other == code).cast("long"), F.lit(0)))
 
-def _lines(docs: DataFrame, *columns: str) -> DataFrame:
-    return docs.select(*columns, F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        return F.transform(a, compare)
 
+    def step(state: Column, same: Column) -> Column:
+        def row(rows: Column, e: Column) -> Column:
+            before = F.get(state, e - 1)
+            # A replaced element stays on its diagonal; one only in a moves to the next lower, only in b to the next higher.
+            changed = before.bitwiseOR(F.shiftleft(before, 1)).bitwiseOR(F.shiftright(F.element_at(rows, -1), 1))
+            return F.concat(rows, F.array(F.get(state, e).bitwiseAND(same).bitwiseOR(changed).bitwiseAND(whole)))
 
-def _lines_by_key(lines: DataFrame, edits: int, pieces: int) -> DataFrame:
-    """The lines (id, indexed) under each key that different lines share, one of them as its index entry."""
-    keys = probe_keys(F.col("line"), edits, pieces)
-    # Computed ahead of the explode, so that lengths and places are worked out once for all keys of a line.
-    every = lines.select("id", keys.alias("keys")).select("id", F.posexplode_outer("keys").alias("at", "key"))
-    every = every.select("key", "id", (F.col("at") < comb(pieces, edits)).alias("indexed"))
-    # Most keys belong to one line; they end here, in an aggregation of a few bytes a key.
-    ids = every.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("indexed").alias("indexed"))
-    shared = materialise(ids.where("indexed AND least <> most").select("key"), "line-keys")
-    members = every.join(broadcast_if_small(shared), "key").groupBy("key", "id").agg(F.max("indexed").alias("indexed"))
-    return materialise(members, "line-members")
+        return F.aggregate(F.sequence(F.lit(1), edits), F.array(F.get(state, F.lit(0)).bitwiseAND(same)), row)
 
+    opened = F.transform(F.sequence(F.lit(0), edits), lambda e: up(ones(e + 1), edits - e))
+    padded = F.concat(F.array_repeat(none, edits), b, F.array_repeat(none, band))
+    diagonal = F.size(a) - F.size(b) + edits
+    reached = F.aggregate(once(padded, equal), opened, step, lambda state: F.element_at(state, -1))
+    return F.when(F.abs(diagonal - edits) > edits, False).otherwise(down(reached, diagonal).bitwiseAND(F.lit(1)) == 1)
 
-def candidate_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs (a, b) of ids of ``lines`` (id, line) that hold all those within ``edits`` edits.
 
-    A key that more than ``CROWD`` lines share says little, as variants of one text share most of their segments.
-    Its lines are compared again by finer segments, all but ``edits`` of which have to agree. Any two lines within
-    the limit share a key at every fineness, so they meet under a rare key or at the finest.
-    """
-    found = []
-    for times in FINER:
-        members = _lines_by_key(lines, edits, times * (edits + 1))
-        again = None
-        if times < FINER[-1]:
-            crowded = members.groupBy("key").count().where(F.col("count") > CROWD).select("key")
-            crowded = broadcast_if_small(materialise(crowded, "line-crowds"))
-            again = materialise(members.join(crowded, "key", "left_semi").select("id").distinct(), "line-again")
-            members = members.join(crowded, "key", "left_anti")
-        index = members.where("indexed").select("key", F.col("id").alias("other"))
-        met = members.join(index, "key").where("id <> other")
-        found.append(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        if again is None or again.isEmpty():
-            break
-        lines = materialise(lines.join(broadcast_if_small(again), "id", "left_semi").distinct(), "line-crowd-texts")
-    return reduce(DataFrame.union, found).distinct()
-
-
-def edits_allowed(length: Column) -> Column:
-    """Edits up to which a line is near-equal to one of ``length`` characters that is no shorter."""
-    return F.greatest(F.lit(MAX_EDITS), F.floor(length / LETTERS_AN_EDIT).cast("int"))
-
-
-def _common_stretch(least: int) -> int:
-    """Characters in a row that two near-equal lines share at least, the longer one having ``least`` or more."""
-    edits = least // LETTERS_AN_EDIT
-    return -(-(LETTERS_AN_EDIT - 1) * edits // (edits + 1))
-
-
-def _window_keys(line: Column, stretch: int) -> Column:
-    """The smallest hash in each window of ``stretch`` characters, with its place in the lowest ``_PLACE_BITS`` bits."""
-    part = f"(?s)(?=(.{{{stretch - WINDOW + 1}}}))"
-
-    def placed(text: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(text), _PLACE_BITS).bitwiseOR(F.least(at, F.lit((1 << _PLACE_BITS) - 1)).cast("long"))
-
-    def smallest(hashes: Column) -> Column:
-        windows = F.sequence(F.lit(1), F.size(hashes) - (WINDOW - 1))
-        return F.array_distinct(F.transform(windows, lambda at: F.array_min(F.slice(hashes, at, WINDOW))))
-
-    # The hashes are an element of an array, so that they are computed once and not for every window.
-    hashes = F.array(F.transform(F.regexp_extract_all(line, F.lit(part), F.lit(1)), placed))
-    return F.flatten(F.transform(hashes, smallest))
-
-
-def _long_line_keys(lines: DataFrame) -> DataFrame:
-    """Keys of ``lines`` (id, line) with the place of each: (id, length, key, place)."""
-    length, none = F.length("line"), F.array().cast("array<long>")
-    keys = []
-    for least, end in zip(STRETCH_LENGTHS, (*STRETCH_LENGTHS[1:], _LONGEST)):
-        # The shorter line of a pair can lie below the class of the longer one, and has the keys of both.
-        within = (length >= least - least // LETTERS_AN_EDIT) & (length < end)
-        keys.append(F.when(within, _window_keys(F.col("line"), _common_stretch(least))).otherwise(none))
-    found = lines.select("id", length.alias("length"), F.explode(F.concat(*keys)).alias("found"))
-    place = F.col("found").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-    return found.select("id", "length", F.shiftright("found", _PLACE_BITS).alias("key"), place.alias("place"))
+def _lines(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*columns, F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
@@ -259,58 +143,58 @@ def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[Column, Column
     return both.where(near(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
 
-def _near_in_proportion(a: Column, b: Column) -> Column:
-    return F.call_function("levenshtein", a, b, edits_allowed(F.greatest(F.length(a), F.length(b)))) >= 0
+def _near_equal(a: Column, b: Column) -> Column:
+    """Whether two lines are within the edits that the longer one allows."""
 
+    def near(both: Column) -> Column:
+        longer = F.greatest(F.size(both["a"]), F.size(both["b"]))
+        edits = F.least(F.greatest(F.floor(longer / WORDS_AN_EDIT), F.lit(1)), F.lit(MAX_EDITS)).cast("int")
+        return within_edits(both["a"], both["b"], edits)
 
-def near_equal_long_lines(lines: DataFrame) -> DataFrame:
-    """Links (a, b) that join the ids of all near-equal ``lines`` (id, line), directly or through others.
+    return once(F.struct(word_codes(a).alias("a"), word_codes(b).alias("b")), near)
 
-    The longer line of each pair has ``LEAST_LONG`` characters or more.
-    """
-    every = _long_line_keys(lines)
-    ids = every.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = materialise(ids.where("least <> most").select("key"), "line-stretches")
-    # Lengths of near-equal lines are in one band or in neighbouring ones.
-    band = F.floor(F.log(F.col("length")) / (1.01 * log(LETTERS_AN_EDIT / (LETTERS_AN_EDIT - 1)))).cast("int")
-    members = materialise(every.join(broadcast_if_small(shared), "key").withColumn("band", band).distinct(), "line-sharers")
-
-    def close(a: str, b: str) -> Column:
-        edits = edits_allowed(F.greatest(f"{a}.length", f"{b}.length"))
-        apart = [F.abs(F.col(f"{a}.{x}") - F.col(f"{b}.{x}")) <= edits for x in ("length", "place")]
-        return (F.col(f"{a}.id") != F.col(f"{b}.id")) & apart[0] & apart[1]
-
-    def pairs(joined: DataFrame) -> DataFrame:
+
+def _members(lines: DataFrame) -> DataFrame:
+    """The lines (id, words, indexed) under each key that different lines share, one of them as its index entry."""
+    keyed = lines.select("id", once(word_codes(F.col("line")), lambda codes: F.struct(F.size(codes).alias("words"), segment_keys(codes).alias("keys"))).alias("of"))
+    every = keyed.select("id", "of.words", F.explode("of.keys").alias("found")).select("id", "words", "found.*")
+    # Most keys belong to one line; they end here, in an aggregation of a few bytes a key.
+    ids = every.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("indexed").alias("indexed"))
+    shared = materialise(ids.where("indexed AND least <> most").select("key"), "line-keys")
+    found = every.join(broadcast_if_small(shared), "key").groupBy("key", "id", "words", "edits").agg(F.max("indexed").alias("indexed"))
+    return materialise(found, "line-members")
+
+
+def near_equal_lines(lines: DataFrame) -> DataFrame:
+    """Links (a, b) that join the ids of all near-equal ``lines`` (id, line), directly or through others."""
+    members = _members(lines)
+    one = F.struct("id", "words", "indexed")
+
+    def pairs(met: DataFrame) -> DataFrame:
+        close = F.abs(F.col("one.words") - F.col("two.words")) <= F.col("edits")
+        met = met.where(close & (F.col("one.id") != F.col("two.id")) & (F.col("one.indexed") | F.col("two.indexed")))
         a, b = F.col("one.id"), F.col("two.id")
-        return materialise(joined.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "line-pairs")
+        return materialise(met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "line-pairs")
 
-    one = F.struct("id", "length", "place")
-    first = members.groupBy("key", "band").agg(F.min(one).alias("two"))
-    met = members.select("key", "band", one.alias("one")).join(first, ["key", "band"]).where(close("one", "two"))
-    links = materialise(_verified(pairs(met), lines, _near_in_proportion), "line-links")
+    first = members.groupBy("key").agg(F.min(one).alias("two"))
+    links = materialise(_verified(pairs(members.select("key", "edits", one.alias("one")).join(first, "key")), lines, _near_equal), "line-links")
 
     roots = materialise(connected_components(links), "line-groups").withColumnRenamed("node", "id")
     grouped = members.join(broadcast_if_small(roots), "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
     grouped = materialise(grouped.join(mixed.select("key"), "key", "left_semi"), "line-strangers")
-    one = F.struct("id", "length", "place", "root")
-    longer = grouped.select("key", "band", one.alias("one"))
-    shorter = grouped.select("key", F.explode(F.array("band", F.col("band") + 1)).alias("band"), one.alias("two"))
-    met = longer.join(shorter, ["key", "band"]).where((F.col("one.root") != F.col("two.root")) & close("one", "two"))
-    return links.union(_verified(pairs(met), lines, _near_in_proportion))
-
-
-def near_equal_lines(docs: DataFrame) -> DataFrame:
-    """Links (a, b) that join the hashes of all near-equal lines of ``docs``, directly or through others."""
-    lines = _lines(docs).where(F.length("line") >= LEAST_NEAR).select("line", F.xxhash64("line").alias("id"))
-    short = lines.where(F.length("line") < LEAST_LONG)
-    pairs = materialise(candidate_lines(short, MAX_EDITS), "line-pairs")
-    return _verified(pairs, short, lambda a, b: within_edits(a, b, MAX_EDITS)).union(near_equal_long_lines(lines))
+    # Lengths of near-equal lines are in one step of as many words as edits, or in neighbouring ones.
+    grouped = grouped.withColumn("step", F.floor(F.col("words") / (F.col("edits") + 1)))
+    longer = grouped.select("key", "step", "edits", "root", one.alias("one"))
+    shorter = grouped.select("key", F.explode(F.array("step", F.col("step") + 1)).alias("step"), F.col("root").alias("other"), one.alias("two"))
+    met = longer.join(shorter, ["key", "step"]).where("root <> other")
+    return links.union(_verified(pairs(met), lines, _near_equal))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines to cut: (doc_id, version, places); version is the hash of the text."""
-    roots = materialise(connected_components(near_equal_lines(docs)), "line-classes")
+    lines = _lines(docs).select("line", F.xxhash64("line").alias("id"))
+    roots = materialise(connected_components(near_equal_lines(lines)), "line-classes")
     occurrences = (
         _lines(docs, "doc_id", F.xxhash64("text").alias("version"))
         .where(F.length(F.trim("line")) >= LEAST_EXACT)
@@ -327,7 +211,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, the text without repeated lines, and ``lines_removed``."""
+    """``docs`` with all its columns, the text without repeated lines, and ``lines_removed``.
+
+    An input column of that name is replaced.
+    """
+    docs = docs.drop("lines_removed")
     cuts = materialise(repeated_lines(docs), "line-cuts").select(
         F.col("doc_id").alias("_cut_id"), F.col("version").alias("_cut_version"), F.col("places").alias("_cut_places")
     )

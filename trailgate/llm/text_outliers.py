@@ -20,11 +20,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailgate.llm.expressions import SPACE, once, words_of
 from trailgate.llm.storage import broadcast_if_small, materialise
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Share of the texts of a group that the estimate rests on.
 CORE = 0.75
@@ -45,18 +45,6 @@ _PAIRS = [(a, b) for i, a in enumerate(_NAMES) for b in _NAMES[: i + 1]]
 _GROUP = ["lang", "source"]
 
 
-def _with(value: Column, body) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` mentions it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def words_of(text: Column) -> Column:
-    """Words of a text, split at ASCII white space."""
-    for other in SPACE[1:]:
-        text = F.replace(text, F.lit(other), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
-
-
 def repeated_words(words: Column, window: int = 3) -> Column:
     """Number of words that lie in a run of ``window`` words found twice or more in ``words``.
 
@@ -88,7 +76,7 @@ def repeated_words(words: Column, window: int = 3) -> Column:
         own = F.transform(at, lambda start, i: F.least(F.lit(window), F.coalesce(F.get(at, i + 1) - start, F.lit(window))))
         return F.aggregate(own, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    return _with(words, lambda of: _with(runs(of), lambda found: _with(starts(found), covered)))
+    return once(words, lambda of: once(runs(of), lambda found: once(starts(found), covered)))
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -97,8 +85,8 @@ def text_statistics(text: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     size = lambda of: F.size(of).cast("long")
     return {
-        "_counts": _with(words_of(text), lambda words: F.struct(size(words).alias("n_words"), repeated_words(words).alias("n_repeat_words"))),
-        "_lines": _with(lines, lambda of: F.struct(size(of).alias("n_lines"), (size(of) - size(F.array_distinct(of))).alias("n_dup_lines"))),
+        "_counts": once(words_of(text), lambda words: F.struct(size(words).alias("n_words"), repeated_words(words).alias("n_repeat_words"))),
+        "_lines": once(lines, lambda of: F.struct(size(of).alias("n_lines"), (size(of) - size(F.array_distinct(of))).alias("n_dup_lines"))),
         "word_chars": (F.length(text) - F.regexp_count(text, F.lit(f"[{SPACE}]"))).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
     }
