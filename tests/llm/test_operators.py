@@ -329,3 +329,30 @@ def test_empty_tables(spark, docs):
     assert line_dedup.remove_repeated_lines(none).count() == 0
     assert decontaminate.find_benchmark_passages(none, benchmark).count() == 0
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), []).count() == 0
+
+
+def test_training_reads_every_passage(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(quality, "train", lambda bags, labels: seen.update(zip(labels, map(len, bags))))
+    texts = [(1, "word " * 20_000), (2, "short")]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    quality.fit(spark.createDataFrame(texts, "doc_id long, text string"), labels, "quality", "true")
+    assert seen == {1: round(100_000 / passage_model.PASSAGE_BYTES), 0: 1}
+
+
+def test_long_conversations_keep_their_system_message(spark):
+    # An invented dialogue.
+    turns = [(1, 0, "system", "be kind")] + [(1, n, "ab"[n % 2], f"line {n}") for n in range(1, 130)]
+    rows = perspectives.render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    parts = sorted((r["speaker"], r["part"], r["n_messages"], r["text"]) for r in rows.collect())
+    assert [p[:3] for p in parts] == [(who, part, n) for who in "ab" for part, n in ((0, 64), (1, 64), (2, 2))]
+    assert all(p[3].startswith("<|im_start|>system\nbe kind<|im_end|>\n") for p in parts)
+    assert all(f"\nline {n}<" in "".join(p[3] for p in parts if p[0] == "a") for n in range(1, 130))
+
+
+def test_deep_sections_are_told_apart(spark):
+    rules = [url_filter.Rule("block", "s.net", "/a/b/c/d/bad/p"), url_filter.Rule("allow", "s.net", "/a/b/c/d/good/p")]
+    urls = [f"http://s.net/a/b/c/d/{part}/p" for part in ("bad", "good")] * 90 + [f"http://s.net/a/b/c/d/{part}/q" for part in ("bad", "good")] * 5
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(r["path"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).collect() if r["rule"] is None}
+    assert found == {("/a/b/c/d/bad/q", "block"), ("/a/b/c/d/good/q", "allow")}

@@ -6,7 +6,7 @@ context. The text follows the ChatML layout; its markers are broken up where a m
 contains them, so no message can pass for another.
 
 A conversation is rendered in parts of a fixed range of turn numbers, so a very long one never becomes
-one row. Messages of one turn are ordered by speaker and text. A repeated row is one message. A missing text is an
+one row. The parts in order make up the whole example; each later one begins with the first system message again. Messages of one turn are ordered by speaker and text. A repeated row is one message. A missing text is an
 empty message, a missing speaker is called "unknown", messages without a turn number come before turn 0 and rows
 without a conversation id form one conversation. Conversations with only system messages have no
 participants and give no examples.
@@ -60,7 +60,7 @@ def _trained_spans(segments: Column) -> Column:
 def render_perspectives(turns: DataFrame) -> DataFrame:
     """Examples of all participants of ``turns`` (conv_id, turn, role, text).
 
-    Returns conv_id, speaker, part, n_messages, text and train_spans.
+    Returns conv_id, speaker, part, n_messages (of the part itself), text and train_spans.
     """
     said = turns.select(
         "conv_id",
@@ -72,8 +72,12 @@ def render_perspectives(turns: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("messages")
     )
     speakers = said.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
+    system = said.where(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("ruled")).agg(F.min(F.struct("turn", "role", "text")).alias("system"))
+    speakers = speakers.join(system, F.col("of").eqNullSafe(F.col("ruled")), "left")
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
-    rendered = views.withColumn("segments", _segments(F.col("messages"), F.col("speaker")))
+    again = F.col("part") > F.floor(F.col("system.turn") / TURNS)
+    shown = F.when(again, F.concat(F.array("system"), F.col("messages"))).otherwise(F.col("messages"))
+    rendered = views.withColumn("segments", _segments(shown, F.col("speaker")))
     text = F.array_join(F.transform("segments", lambda s: F.concat(s["header"], s["body"])), "")
     return rendered.select(
         "conv_id",

@@ -1,8 +1,8 @@
 """Quality scores of whole documents from an attention model over their passages.
 
 The model is fitted where the job starts, on a bounded sample of labelled documents: at most
-``MAX_TRAINING`` of them, in the order of a hash of their id, each with at most ``MAX_PASSAGES`` evenly
-spaced passages. Scoring reads every passage of every document. Only the text is an input.
+``MAX_TRAINING`` of them, in the order of a hash of their id. Every passage of a document counts, in training and in
+scoring. Only the text is an input.
 
 Null texts count as empty, which is one empty passage with a score like any other. Labels that are
 null, or of documents that do not exist, are ignored; of several labels of one document the lower
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from trailgate.llm.passage_model import FEATURES, PassageModel, passage_features, slices, train
 
 MAX_TRAINING = 6000
-MAX_PASSAGES = 48
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, usable: str) -> PassageModel | None:
@@ -41,8 +40,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, usable: str) -> PassageM
             out = []
             for text in batch:
                 found = np.concatenate([passage_features(parts)[0] for _, parts in slices([text.as_py() or b""])])
-                spaced = np.linspace(0, len(found) - 1, min(len(found), MAX_PASSAGES)).astype(int)
-                out.append(found[spaced].astype(np.float16).tobytes())
+                out.append(found.astype(np.float16).tobytes())
             yield pa.array(out, pa.binary())
 
     # The sample has a fixed largest size, so it can be sent to every task.

@@ -12,13 +12,14 @@ share of the branch above, and as half blocked at the top. So a branch without j
 parent, and a path that ends at a branch has the share of that branch.
 
 Null urls and urls without "://" have an empty host and path and form a branch of their own. Everything is counted
-per path shape first, so a host with a third of all urls is a few rows when its tree is built. Paths deeper
-than ``DEPTH`` segments share the branch of their first segments. Repeated rows each count.
+per path shape first, so a host with a third of all urls is a few rows when its tree is built. The tree is
+built level by level until no path has a further segment. Repeated rows each count.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 
 from trailgate.llm.storage import materialise
 
-DEPTH = 4
 SECTION_SHARE = 0.05
 SMOOTHING = 10.0
 PURITY = 0.8
@@ -75,7 +75,11 @@ def branches(shapes: DataFrame) -> DataFrame:
     top = _purity(F.sum("urls"), F.sum("judged"), F.sum("blocked"), F.lit(0.5))
     hosts = shapes.groupBy("host").agg(F.sum("urls").alias("branch_urls"), top.alias("purity"))
     tree = shapes.join(hosts, "host").select("*", F.lit("").alias("template"), F.lit("").alias("branch"))
-    for level in range(1, DEPTH + 1):
+    ended = []
+    for level in range(1, (shapes.agg(F.max(F.size("shape"))).first()[0] or 0) + 1):
+        # Paths without a further segment keep the branch and purity that they have.
+        ended.append(tree.where(F.size("shape") < level))
+        tree = tree.where(F.size("shape") >= level)
         tree = tree.withColumn("segment", F.try_element_at("shape", F.lit(level)))
         sections = tree.groupBy("host", "branch", "segment").agg(F.sum("urls").alias("section_urls"))
         tree = tree.join(
@@ -105,7 +109,8 @@ def branches(shapes: DataFrame) -> DataFrame:
         )
         # Each level reads the one above several times, so its plan must not contain that one's.
         tree = materialise(tree, "url-tree")
-    return tree
+    columns = ("host", "shape", "template", "branch", "purity")
+    return reduce(DataFrame.union, (part.select(*columns) for part in (*ended, tree)))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url: str = "url") -> DataFrame:
@@ -116,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     texts = F.array(*(F.lit(r.host + r.path) for r in rules)).cast("array<string>")
     verdicts = F.array(*(F.lit(r.verdict) for r in rules)).cast("array<string>")
     number = longest_rule(F.col("host"), F.col("path"), rules) + 1
-    segments = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, DEPTH)
+    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     judged = judged.select(
         "*",
         F.try_element_at(texts, number).alias("rule"),
