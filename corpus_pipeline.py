@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept. All but the last return documents with their
 columns; the last returns the plan of the sequences. Between stages the documents are written to the
 shared checkpoint folder, so a lost executor never reaches back beyond its stage.
+
+Null texts count as empty. Documents may repeat, with equal or missing ids, and have more columns. Without documents
+there are no sequences.
 """
 
 from __future__ import annotations
@@ -32,10 +35,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id stay."""
-    groups = simhash.near_duplicates(docs, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_MAX_BITS)
-    removed = materialise(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(broadcast_if_small(removed), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates. Each row counts by itself, whatever its id."""
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "near-duplicate-rows")
+    groups = simhash.near_duplicates(rows, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_MAX_BITS, "_row")
+    removed = materialise(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "near-duplicates")
+    return rows.join(broadcast_if_small(removed), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
