@@ -6,13 +6,15 @@ need no copy of the file.
 
 from __future__ import annotations
 
+import string
 from array import array
 from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 800_000
+_PUNCTUATION = string.punctuation.encode()
 
 
 class _ByteLevel(dict):
@@ -39,6 +41,8 @@ class _WordIds(dict):
         self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
 
     def _ids(self, word: bytes) -> list[int]:
+        if word.isalpha():  # A-Z and a-z only, which are spelled as they are
+            return [t.id for t in self.model.tokenize(word.lower().decode("ascii"))]
         text = word.decode("utf-8", "replace")
         if text.isalpha() and is_normalized("NFC", text):
             lower = "".join(map(str.lower, text))
@@ -47,11 +51,11 @@ class _WordIds(dict):
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[:-1].decode("utf-8", "replace").isalpha():
-            encoded = self[word[:-1]] + self[word[-1:]]
-        else:
-            encoded = array(self.dtype.char, self._ids(word)).tobytes()
-        self[word] = encoded
+        letters = word.rstrip(_PUNCTUATION)
+        if letters != word and (letters.isalpha() or letters.decode("utf-8", "replace").isalpha()):
+            # Not kept: the same letters come with and without a full stop, and the table is better filled with words.
+            return self[letters] + self[word[len(letters) :]]
+        encoded = self[word] = array(self.dtype.char, self._ids(word)).tobytes()
         return encoded
 
 
