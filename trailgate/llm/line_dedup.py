@@ -149,7 +149,9 @@ def _near_equal(a: Column, b: Column) -> Column:
     def near(both: Column) -> Column:
         longer = F.greatest(F.size(both["a"]), F.size(both["b"]))
         edits = F.least(F.greatest(F.floor(longer / WORDS_AN_EDIT), F.lit(1)), F.lit(MAX_EDITS)).cast("int")
-        return within_edits(both["a"], both["b"], edits)
+        # An edit removes one word at most. This rules out nearly all lines that share no more than a phrase.
+        lacking = [F.size(F.array_except(both[x], both[y])) <= edits for x, y in ("ab", "ba")]
+        return lacking[0] & lacking[1] & within_edits(both["a"], both["b"], edits)
 
     return once(F.struct(word_codes(a).alias("a"), word_codes(b).alias("b")), near)
 
