@@ -132,9 +132,9 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
-    """Those ``pairs`` (a, b) of ids of ``lines`` (id, line) whose texts are ``near``."""
+    """Those ``pairs`` (a, b) of ids of ``lines`` (id, line) whose words' codes are ``near``."""
     wanted = materialise(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
-    texts = materialise(lines.join(broadcast_if_small(wanted), "id").distinct(), "line-texts")
+    texts = materialise(lines.join(broadcast_if_small(wanted), "id").distinct().select("id", word_codes(F.col("line")).alias("line")), "line-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b"
     )
@@ -143,17 +143,27 @@ def _verified(pairs: DataFrame, lines: DataFrame, near: Callable[[Column, Column
     return both.where(near(F.col("line_a"), F.col("line_b"))).select("a", "b")
 
 
-def _near_equal(a: Column, b: Column) -> Column:
-    """Whether two lines are within the edits that the longer one allows."""
+def _past_common_start(both: Column) -> Column:
+    """Both arrays ``a`` and ``b`` without the start they share, and reversed."""
+    same = F.zip_with(both["a"], both["b"], lambda x, y: F.coalesce(x == y, F.lit(False)))
+
+    def cut(at: Column) -> Column:
+        first = F.when(at == 0, F.size(both["a"]) + 1).otherwise(at).cast("int")
+        return F.struct(*(F.reverse(F.slice(both[x], first, F.size(both[x]))).alias(x) for x in "ab"))
 
-    def near(both: Column) -> Column:
-        longer = F.greatest(F.size(both["a"]), F.size(both["b"]))
-        edits = F.least(F.greatest(F.floor(longer / WORDS_AN_EDIT), F.lit(1)), F.lit(MAX_EDITS)).cast("int")
-        # An edit removes one word at most. This rules out nearly all lines that share no more than a phrase.
-        lacking = [F.size(F.array_except(both[x], both[y])) <= edits for x, y in ("ab", "ba")]
-        return lacking[0] & lacking[1] & within_edits(both["a"], both["b"], edits)
+    return once(F.array_position(same, False), cut)
 
-    return once(F.struct(word_codes(a).alias("a"), word_codes(b).alias("b")), near)
+
+def _near_equal(a: Column, b: Column) -> Column:
+    """Whether two lines, given by their words' codes, are within the edits that the longer one allows."""
+    longer = F.greatest(F.size(a), F.size(b))
+    edits = F.least(F.greatest(F.floor(longer / WORDS_AN_EDIT), F.lit(1)), F.lit(MAX_EDITS)).cast("int")
+    # An edit removes one word at most. This rules out nearly all lines that share no more than a phrase.
+    lacking = (F.size(F.array_except(a, b)) <= edits) & (F.size(F.array_except(b, a)) <= edits)
+    # What both share at their ends leaves the distance as it is.
+    ends_off = once(F.struct(a.alias("a"), b.alias("b")), lambda both: once(_past_common_start(both), _past_common_start))
+    near = once(F.struct(ends_off.alias("rest"), edits.alias("edits")), lambda x: within_edits(x["rest"]["a"], x["rest"]["b"], x["edits"]))
+    return lacking & near
 
 
 def _members(lines: DataFrame) -> DataFrame:
