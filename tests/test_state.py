@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from trailgate.operators.audit import ledger_target_drift
 from trailgate.operators.reads import NotAllowed, check_read_only
 from trailgate.plans.maintenance import provision_published, scratch_store
+from trailgate.plans.snapshot import Snapshot
 from trailgate.plans.state import BrokenState, StaleState, StateStore
 from trailgate.plans.sync import sync
-from trailgate.plans.upkeep import repair, withdraw_movements
+from trailgate.plans.upkeep import refresh_published, repair, withdraw_movements, withdraw_opted_out
 from trailgate.schemas import FIX_KEY, MOVEMENT_KEY, STATE_TABLES
 from trailgate.sources.tables import read_table
 from trailgate.streaming.publish import publish_locations, publish_movements, stream_withdraw_locations
@@ -115,3 +116,25 @@ def test_missing_tables_are_created_once(spark, src, scratch):
 def test_public_queries_see_no_settings_or_paths(text):
     with pytest.raises(NotAllowed):
         check_read_only(text)
+
+
+def test_projects_that_left_are_withdrawn_once(spark, src):
+    store, projects = scratch_store(spark, src), read_table(spark, src, "projects")
+    assert withdraw_opted_out(store, projects).count() > 0
+    assert withdraw_opted_out(store, projects).count() == 0
+    listed = _keys(projects, ["project_id"])
+    assert _keys(store.read("published_locations"), ["project_id"]) <= listed
+    withdraw_opted_out(store, projects.limit(0))
+    assert all(store.read(t).isEmpty() for t in ("published_locations", "published_movements", "movement_ledger"))
+
+
+def test_corrections_reach_published_rows_once(spark, src):
+    store, sources = scratch_store(spark, src), Snapshot(spark, src)
+    before = {r["row_id"]: r for r in store.read("published_locations").collect()}
+    found = {r["row_id"]: r for r in refresh_published(store, sources).collect()}
+    after = {r["row_id"]: r for r in store.read("published_locations").collect()}
+    assert found and after.keys() == before.keys()
+    for row_id, row in after.items():
+        new = found.get(row_id)
+        assert row == before[row_id] if new is None else (row["geom"]["lon"], row["fix_date"]) == (new["lon"], new["fix_date"])
+    assert refresh_published(store, sources).count() == 0

@@ -186,6 +186,25 @@ def keep_after(computed: DataFrame, condition: Column) -> DataFrame:
     return computed.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
+def corrected_locations(published: DataFrame, locations: DataFrame, index: FenceIndex, projects: DataFrame) -> DataFrame:
+    """Published rows whose fix has other values in the source now, with these values.
+
+    Only fixes that may be published now count: opted in, visible, with a position, and allowed by their
+    boundary, which is tested for changed fixes alone. Columns: row_id, fix_id, project_id, animal_id, fix_date,
+    lon, lat.
+    """
+    values = {"project_id": "project_id", "animal_id": "animal_id", "fix_date": "fix_date", "lon": "geom.lon", "lat": "geom.lat"}
+    old = published.select("row_id", *FIX_KEY, *(F.col(c).alias(f"old_{name}") for name, c in values.items()))
+    now = opted_in(visible(locations), projects).where("geom.lon IS NOT NULL AND geom.lat IS NOT NULL")
+    both = old.join(now.select(*FIX_KEY, "project_id", "animal_id", "fix_date", "geom"), FIX_KEY)
+    same = F.lit(True)
+    for name, column in values.items():
+        same = same & F.col(column).eqNullSafe(F.col(f"old_{name}"))
+    changed = both.where(~same).select("row_id", *FIX_KEY, "project_id", "animal_id", "fix_date", "geom").distinct()
+    allowed = keep_after(with_fix_inside(changed, index), ~F.col("restricted") | F.col("inside"))
+    return allowed.select("row_id", *FIX_KEY, *(F.col(c).alias(name) for name, c in values.items()))
+
+
 def movements_to_add(
     movements: DataFrame,
     index: FenceIndex,

@@ -124,6 +124,15 @@ def update_geometry(published: DataFrame, changes: DataFrame) -> DataFrame:
     ).select(*published.columns)
 
 
+def refresh_locations(published: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Replace project, animal, date and point of the rows that ``corrections`` names by row_id."""
+    values = ["project_id", "animal_id", "fix_date", "geom"]
+    new = corrections.withColumn("geom", make_point("lon", "lat")).select("row_id", F.struct(*values).alias("_new"))
+    joined = published.join(new, "row_id", "left")
+    fresh = {c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) for c in values}
+    return joined.withColumns(fresh).select(*published.columns)
+
+
 def update_attribute(published: DataFrame, changes: DataFrame, column: str) -> DataFrame:
     """Replace one scalar column of rows chosen by row_id; its text label is left alone."""
     kind = published.schema[column].dataType
@@ -277,6 +286,7 @@ __all__ = [
     "movement_breaches",
     "movement_labels",
     "number_rows",
+    "refresh_locations",
     "shape_location_rows",
     "shape_movement_rows",
     "track_locations",

@@ -1,10 +1,15 @@
-"""Movements of animals, from their fixes."""
+"""Movements of animals, from their fixes, and tracks, from their movements."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailgate.functions.geometry import segment_point
+from trailgate.operators.components import connected_components
+from trailgate.schemas import MOVEMENT_KEY
+from trailgate.session import written
+
 EARTH_RADIUS_KM = 6371.0088
 _ANIMAL = ["project_id", "animal_id"]
 
@@ -61,3 +66,49 @@ def movements_of(locations: DataFrame, period: str = "month") -> DataFrame:
         (F.col("distance") / F.col("duration")).alias("speed"),
         *(of(end, axis, axis) for end in ("start", "end") for axis in ("lon", "lat")),
     )
+
+
+def _chained(movements: DataFrame, period: str) -> DataFrame:
+    """Add ``chain``: the row_id of the first of the movements that follow each other without a gap.
+
+    A chain ends with its period, so that an animal with very many movements is spread over tasks.
+    """
+    order = Window.partitionBy(*_ANIMAL, "period").orderBy("start_date", "end_date")
+    follows = F.coalesce(F.lag("end_date").over(order) == F.col("start_date"), F.lit(False))
+    opened = movements.withColumn("period", F.date_trunc(period, "start_date")).withColumn("opens", F.when(~follows, F.col("row_id")))
+    return opened.withColumn("chain", F.last("opens", ignorenulls=True).over(order)).drop("period", "opens")
+
+
+def tracks_of(published: DataFrame, period: str = "month") -> DataFrame:
+    """Continuous tracks: movements of one animal that have a date in common, directly or through others.
+
+    Movements that end after they start and have two points on earth take part; of rows with one key, the one
+    with the lowest row_id. Movements are first chained in time order within each ``period``, so only chains, which are
+    few, are linked by shared dates. Returns project_id, animal_id, start_date, end_date, movements (their
+    number) and path: a point for each date, from the lowest row_id that has one.
+    """
+    ends = [segment_point("geom", n) for n in (1, 2)]
+    on_earth = [e["lon"].between(-180, 180) & e["lat"].between(-90, 90) for e in ends]
+    usable = published.where((F.col("end_date") > F.col("start_date")) & (F.size("geom") == 2) & on_earth[0] & on_earth[1])
+    once = usable.groupBy(*MOVEMENT_KEY).agg(F.min(F.struct("row_id", "geom")).alias("of")).select(*MOVEMENT_KEY, "of.*")
+    chained = _chained(once, period)
+    stops = F.array(
+        *(
+            F.struct(F.col(date).alias("date"), F.col("geom")[n].alias("point"), F.lit(1 - n).alias("starts"))
+            for n, date in enumerate(("start_date", "end_date"))
+        )
+    )
+    dates = written(chained.select(*_ANIMAL, "row_id", "chain", F.explode(stops).alias("stop")).select(*_ANIMAL, "row_id", "chain", "stop.*"), "track_dates")
+    # Chains that meet at a date are linked to the lowest of them.
+    lowest = dates.groupBy(*_ANIMAL, "date").agg(F.min("chain").alias("met"), F.max("chain").alias("highest")).where("met < highest")
+    links = dates.join(lowest, [*_ANIMAL, "date"]).select("chain", "met")
+    roots = connected_components(links).withColumnsRenamed({"node": "chain", "root": "joined"})
+    by_date = (
+        dates.join(roots, "chain", "left")
+        .groupBy(*_ANIMAL, F.coalesce("joined", "chain").alias("track"), "date")
+        .agg(F.min(F.struct("row_id", "point"))["point"].alias("point"), F.sum("starts").alias("starts"))
+    )
+    path = F.transform(F.array_sort(F.collect_list(F.struct("date", "point"))), lambda stop: stop["point"])
+    return by_date.groupBy(*_ANIMAL, "track").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.sum("starts").alias("movements"), path.alias("path")
+    ).drop("track")
