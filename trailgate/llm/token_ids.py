@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import string
 from array import array
+from functools import cached_property
 from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 
-_MOST_WORDS = 800_000
+_MOST_WORDS = 400_000
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -79,8 +80,12 @@ class WordTokenizer:
     def from_file(cls, path: str) -> WordTokenizer:
         return cls(Path(path).read_text(encoding="utf-8"))
 
-    @property
+    def __reduce__(self):
+        return type(self), (self.definition,)
+
+    @cached_property
     def _table(self) -> _WordIds:
+        # Looked up once a task: the definition is megabytes long, and each lookup compares it whole.
         if self.definition not in _tables:
             _tables[self.definition] = _WordIds(self.definition)
         return _tables[self.definition]
