@@ -27,6 +27,7 @@ from trailgate.llm import (
 )
 from trailgate.operators.components import connected_components
 from trailgate.llm.huffman import Code, code_lengths
+from trailgate.llm.storage import materialise
 from trailgate.llm.token_ids import WordTokenizer
 from trailgate.session import work_dir
 
@@ -70,6 +71,12 @@ def test_simhash_links_equal_brute_force(spark):
     assert got == {p for p in combinations(sorted(bits), 2) if ((p[0] ^ p[1]) & (2**64 - 1)).bit_count() <= 3}
 
 
+def test_simhash_cells_are_never_broadcast(spark):
+    bits = materialise(spark.range(5).select(F.xxhash64("id").alias("bits")), "test-bits")
+    plan = simhash.links(bits, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = simhash.near_duplicates(docs, 3, 3).collect()
     by_id = {r["doc_id"]: r for r in rows}
