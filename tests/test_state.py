@@ -104,6 +104,16 @@ def test_withdrawals_arrive_in_any_order(spark, src, scratch):
     assert not got & (_keys(state.read("published_locations"), FIX_KEY) | _keys(state.read("location_ledger"), FIX_KEY))
 
 
+def test_waiting_changes_rewrite_the_state_once(spark, src, scratch):
+    root = f"{scratch}/root"
+    for name in ["boundaries", "location_ledger", "published_locations"]:
+        read_table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    read_table(spark, src, "location_changes").repartition(4).write.parquet(f"{root}/location_changes.parquet")
+    got = _keys(stream_withdraw_locations(spark, root, out=f"{scratch}/out"), FIX_KEY)
+    assert got == _keys(stream_withdraw_locations(spark, root, files_per_batch=1), FIX_KEY)
+    assert StateStore(spark, f"{scratch}/out/state").open().sequence == 2
+
+
 def test_missing_tables_are_created_once(spark, src, scratch):
     store = StateStore(spark, scratch)
     store.adopt(src, ["published_locations"])

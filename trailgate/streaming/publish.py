@@ -133,13 +133,16 @@ def run_stream(arriving: DataFrame, sink: Batches, checkpoint: str, until_caught
     return query
 
 
-def source_stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int) -> DataFrame:
+def source_stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int | None) -> DataFrame:
     """Stream of the rows of table ``name`` under ``root``; files added to it are new rows.
 
-    The table is either a folder ``<name>.parquet`` of part files or a single file of that name.
+    The table is either a folder ``<name>.parquet`` of part files or a single file of that name. Without
+    ``files_per_batch`` a batch holds every file that has arrived since the last one.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -193,10 +196,11 @@ def stream_publish_movements(spark: SparkSession, root: str, files_per_batch: in
     return C.movement_columns(C.distinct_movements(published))
 
 
-def stream_withdraw_locations(spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None) -> DataFrame:
+def stream_withdraw_locations(spark: SparkSession, root: str, files_per_batch: int | None = None, out: str | None = None) -> DataFrame:
     """Apply the change feed under ``root`` as a stream, then return every fix id it withdrew.
 
-    ``out`` works as for :func:`stream_publish_locations`.
+    ``out`` works as for :func:`stream_publish_locations`. All changes that wait are one batch unless
+    ``files_per_batch`` is given, as each batch rewrites the published fixes and their ledger.
     """
     out = out or work_dir(spark, "stream_withdrawals")
     store = _store(spark, root, out, ["published_locations", "location_ledger"])
