@@ -2,10 +2,10 @@
 
 import os
 
-from trailgate.operators.tables import accepted_locations
+from trailgate.operators.tables import accepted_locations, accepted_movements
 from trailgate.plans import changes
 from trailgate.sources.tables import read_table
-from trailgate.streaming.publish import stream_publish_locations
+from trailgate.streaming.publish import stream_publish_locations, stream_publish_movements
 
 
 def test_stream_equals_batch_and_survives_restart(spark, data_dir, scratch):
@@ -30,3 +30,14 @@ def test_stream_equals_batch_and_survives_restart(spark, data_dir, scratch):
     assert len(got_rows) == len({r[2] for r in got_rows}) > first
     marks = os.listdir(f"{out}/state/_commits")
     assert len([m for m in marks if m.isdigit()]) >= 3
+
+
+def test_waiting_movements_are_one_batch(spark, data_dir, scratch):
+    src, root = f"{data_dir}/sf0.001", f"{scratch}/root"
+    for name in ["boundaries", "projects", "movement_ledger", "published_movements"]:
+        read_table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    read_table(spark, src, "movements").repartition(3).write.parquet(f"{root}/movements.parquet")
+    got = stream_publish_movements(spark, root, out=f"{scratch}/out")
+    want = accepted_movements(changes.movements_to_add(spark, src))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert len([m for m in os.listdir(f"{scratch}/out/state/_commits") if m.isdigit()]) == 2

@@ -180,11 +180,12 @@ def stream_publish_locations(spark: SparkSession, root: str, files_per_batch: in
     )
 
 
-def stream_publish_movements(spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None) -> DataFrame:
+def stream_publish_movements(spark: SparkSession, root: str, files_per_batch: int | None = None, out: str | None = None) -> DataFrame:
     """Publish the movements under ``root`` as a stream, then return every movement it published, with the
     measures of the source.
 
-    ``out`` works as for :func:`stream_publish_locations`.
+    ``out`` works as for :func:`stream_publish_locations`. All movements that wait are one batch unless
+    ``files_per_batch`` is given, as each batch sends the boundaries to every task again.
     """
     out = out or work_dir(spark, "stream_movements")
     store = _store(spark, root, out, ["published_movements", "movement_ledger"])
