@@ -41,3 +41,14 @@ def test_waiting_movements_are_one_batch(spark, data_dir, scratch):
     want = accepted_movements(changes.movements_to_add(spark, src))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert len([m for m in os.listdir(f"{scratch}/out/state/_commits") if m.isdigit()]) == 2
+
+
+def test_waiting_fixes_are_one_batch(spark, data_dir, scratch):
+    src, root = f"{data_dir}/sf0.001", f"{scratch}/root"
+    for name in ["boundaries", "projects", "location_ledger", "published_locations"]:
+        read_table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    read_table(spark, src, "locations").repartition(3).write.parquet(f"{root}/locations.parquet")
+    got = stream_publish_locations(spark, root, out=f"{scratch}/out")
+    want = accepted_locations(changes.locations_to_add(spark, src))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert len([m for m in os.listdir(f"{scratch}/out/state/_commits") if m.isdigit()]) == 2

@@ -163,11 +163,12 @@ def _store(spark: SparkSession, root: str, out: str, names: list[str]) -> StateS
     return store
 
 
-def stream_publish_locations(spark: SparkSession, root: str, files_per_batch: int = 1, out: str | None = None) -> DataFrame:
+def stream_publish_locations(spark: SparkSession, root: str, files_per_batch: int | None = None, out: str | None = None) -> DataFrame:
     """Publish the fixes under ``root`` as a stream, then return every fix it published.
 
     ``out`` holds the stream's checkpoint and the state it publishes to; running again with the
-    same ``out`` continues where the last run stopped.
+    same ``out`` continues where the last run stopped. All fixes that wait are one batch unless
+    ``files_per_batch`` is given, as each batch sends the boundaries to every task again.
     """
     out = out or work_dir(spark, "stream_locations")
     store = _store(spark, root, out, ["published_locations", "location_ledger"])
